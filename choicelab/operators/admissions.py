@@ -31,7 +31,7 @@ from choicelab.operators.choices import (
     first_school_entry, n_listed, placed_entry, ranked_choices, slot_entries)
 from choicelab.operators.directory import (
     canonical_schools, district_points, school_district_pairs)
-from choicelab.operators.tables import top_k_with_ties
+from choicelab.operators.tables import combine_rows, top_k_with_ties
 from choicelab.sources.tables import N_SLOTS
 
 
@@ -140,15 +140,24 @@ def _slot_rows(applicants: DataFrame) -> DataFrame:
     return applicants.select("student_id", F.inline(slot_entries()))
 
 
-def market_counts(applicants: DataFrame, schools_raw: DataFrame) -> DataFrame:
-    """Students, directory schools, distinct programs and distinct school-program pairs."""
+def program_counts(applicants: DataFrame) -> DataFrame:
+    """One row: distinct students, distinct non-blank programs, distinct (school, program) pairs.
+
+    Programs compare exactly as stored; a pair needs a school and a non-blank program.
+    """
     n_students = applicants.agg(F.count_distinct("student_id").alias("n_students"))
-    n_schools = canonical_schools(schools_raw).agg(F.count(F.lit(1)).alias("n_schools"))
     slots = _slot_rows(applicants).where(non_blank(F.col("program")))
     programs = slots.agg(
         F.count_distinct("program").alias("n_programs"),
         F.count_distinct(F.col("school_code"), F.col("program")).alias("n_school_programs"))
-    return n_students.crossJoin(n_schools).crossJoin(programs)
+    return combine_rows(n_students, programs)
+
+
+def market_counts(applicants: DataFrame, schools_raw: DataFrame) -> DataFrame:
+    """Students, directory schools, distinct programs and distinct school-program pairs."""
+    n_schools = canonical_schools(schools_raw).agg(F.count(F.lit(1)).alias("n_schools"))
+    return combine_rows(program_counts(applicants), n_schools).select(
+        "n_students", "n_schools", "n_programs", "n_school_programs")
 
 
 def home_district_applicants(applicants: DataFrame, schools_raw: DataFrame) -> DataFrame:
@@ -180,7 +189,7 @@ def admissions_overview(applicants: DataFrame, schools_raw: DataFrame) -> DataFr
     home = home_district_applicants(applicants, schools_raw).withColumnRenamed(
         "n_students", "n_home_applicants")
     summary = school_stats_summary(applicants).select("lowest_cutoff", "mean_quality")
-    return counts.crossJoin(home).crossJoin(summary).select(
+    return combine_rows(counts, home, summary).select(
         "n_students", "n_schools", "n_programs", "n_school_programs", "n_home_applicants",
         "lowest_cutoff", "mean_quality")
 

@@ -150,10 +150,26 @@ def expand_choice_sets(choosers: DataFrame, alts: DataFrame, chooser_alt: str =
                        alt_col: str = "alt") -> DataFrame:
     """Every chooser paired with every alternative, with ``chosen`` flagging the chooser's own.
 
-    ``alts`` is the table of alternatives, bounded by the number of
-    alternatives rather than by the data; it is replicated to each task
-    (broadcast) and the pairing is generated map-side.
+    ``alts`` is the table of alternatives (its columns become attributes of
+    each pair); its size is bounded by the number of alternatives, not by the
+    data. It is attached to every chooser row as one array value through a
+    scalar subquery and exploded map-side: no join and no shuffle.
     """
-    a = alts.withColumnRenamed(alt_col, "_alt")
-    out = choosers.crossJoin(F.broadcast(a))
+    fields = [F.col(c).alias("_alt" if c == alt_col else c) for c in alts.columns]
+    arr = alts.select(F.sort_array(F.collect_list(F.struct(*fields)))).scalar()
+    out = choosers.select("*", F.inline(arr))
     return out.withColumn("chosen", F.coalesce(F.col(chooser_alt) == F.col("_alt"), F.lit(False)))
+
+
+def combine_rows(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row tables side by side in one row.
+
+    The first table is the base; each other one is evaluated once as a scalar
+    subquery, so no join is planned.
+    """
+    base, rest = frames[0], frames[1:]
+    cols = [F.col(c) for c in base.columns]
+    for frame in rest:
+        packed = frame.select(F.struct(*frame.columns).alias("_r")).scalar()
+        cols += [packed[c].alias(c) for c in frame.columns]
+    return base.select(*cols)
