@@ -301,3 +301,17 @@ def clogit_marginal_effects(probs: DataFrame, gamma: Column | float) -> DataFram
     effect = g * F.col("pj") * (F.when(F.col("alt") == F.col("k"), F.lit(1.0)).otherwise(0.0)
                                 - F.col("pk"))
     return rows.select("alt", F.col("k").alias("wrt_alt"), effect.alias("effect"))
+
+
+def clogit_neg_log_likelihood(sample: DataFrame, probs: DataFrame, choice: str = "alt") -> DataFrame:
+    """Minus the log-likelihood of the observed choices under shares ``probs`` (alt, prob).
+
+    Choosers whose alternative has no share are left out. One row:
+    ``n_choosers``, ``neg_log_likelihood`` and ``null_neg_log_likelihood``
+    (n_choosers * ln J, the value when every alternative is equally likely).
+    """
+    n_alts = probs.agg(F.count(F.lit(1))).scalar()
+    chosen = sample.select(F.col(choice).alias("alt")).join(probs.select("alt", "prob"), "alt", "inner")
+    return chosen.agg(F.count(F.lit(1)).alias("n_choosers"),
+                      F.coalesce(-F.sum(F.log("prob")), F.lit(0.0)).alias("neg_log_likelihood"),
+                      (F.count(F.lit(1)) * F.log(n_alts.cast("double"))).alias("null_neg_log_likelihood"))

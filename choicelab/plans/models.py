@@ -203,12 +203,7 @@ def clogit_probabilities_given(spark: SparkSession, source_dir: str) -> DataFram
 
 def clogit_neg_log_likelihood_given(spark: SparkSession, source_dir: str) -> DataFrame:
     sample, alts, gamma = _given_alternatives(spark, source_dir)
-    probs = cl.clogit_probabilities(alts, gamma)
-    n_alts = alts.agg(F.count(F.lit(1))).scalar()
-    chosen = sample.join(probs.select("alt", "prob"), "alt", "inner")
-    return chosen.agg(F.count(F.lit(1)).alias("n_choosers"),
-                      F.coalesce(-F.sum(F.log("prob")), F.lit(0.0)).alias("neg_log_likelihood"),
-                      (F.count(F.lit(1)) * F.log(n_alts.cast("double"))).alias("null_neg_log_likelihood"))
+    return cl.clogit_neg_log_likelihood(sample, cl.clogit_probabilities(alts, gamma))
 
 
 def clogit_marginal_effects_given(spark: SparkSession, source_dir: str) -> DataFrame:
