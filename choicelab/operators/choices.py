@@ -7,10 +7,12 @@ one row, so they are answered with array expressions on the wide row - no
 explode, no window, no shuffle. The list is exploded to one row per slot only
 when a job really needs long data.
 
-Repeated rows of a student (a re-sent batch) are copies, so the first row per
-``student_id`` stands for the student. De-duplication is a shuffle on
-``student_id``; callers filter and project first so the shuffle carries only
-the rows and columns they need.
+Repeated rows of a student (a re-sent batch) are exact copies, so removing
+duplicate rows leaves one row per student. That is a ``distinct`` on the
+projected columns: a hash aggregate with map-side combining (a ``first`` per
+``student_id`` would need a sort-based aggregate for text columns). Callers
+filter and project first so the shuffle carries only the rows and columns
+they need.
 """
 
 from __future__ import annotations
@@ -31,11 +33,15 @@ LIST_COLS = CODE_COLS + PROGRAM_COLS
 
 
 def distinct_students(applicants: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``student_id`` keeping ``columns`` (all columns when None)."""
+    """One row per student keeping ``columns`` (all columns when None).
+
+    Rows of one ``student_id`` are copies, so dropping duplicate rows of the
+    projection leaves exactly one row per student.
+    """
     if columns is not None:
         keep = ["student_id"] + [c for c in columns if c != "student_id"]
         applicants = applicants.select(*keep)
-    return applicants.dropDuplicates(["student_id"])
+    return applicants.distinct()
 
 
 def slot_entries(n_slots: int = N_SLOTS) -> Column:
@@ -129,7 +135,7 @@ def admitted_choice(applicants: DataFrame, basis: str = "slot", require_school:
     resolved = resolved.select("student_id", "placement", F.col("e.slot").alias("slot"),
                                F.col("e.school_code").alias("school_code"),
                                F.col("e.program").alias("program"), "score", *extra)
-    return resolved.dropDuplicates(["student_id"])
+    return resolved.distinct()
 
 
 def admitted_students(applicants: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
