@@ -190,3 +190,28 @@ def test_newton_on_separated_data_meets_the_score_equations():
     counts = np.array([[3, 0], [2, 0], [1, 1]], dtype=float)
     ic, sl, conv, _, _, resid = mnl.newton_multinomial(x, counts, max_iter=200)
     assert resid < 1e-4
+
+
+def test_fits_on_real_sample_meet_their_score_equations(spark, data_root):
+    import os
+
+    from choicelab.operators import admissions as adm
+    from choicelab.sources import tables
+
+    apps = tables.applicants(spark, os.path.join(data_root, "sf0.001"))
+    sample = adm.estimation_sample(apps, k=20000).persist()
+    fit = mnl.fit_multinomial(sample)
+    tol = 1e-6 if fit.converged else 1e-4
+    check = mnl.mnl_predicted_counts(sample, fit.coefficients).collect()
+    for r in check:
+        assert abs(r["predicted"] - r["n_chosen"]) <= tol * max(r["n_chosen"], 1)
+        assert abs(r["predicted_score_total"] - r["score_total"]) <= tol * max(r["score_total"], 1)
+    kept = sample.where("quality IS NOT NULL")
+    cfit = cl.fit_conditional_shared(cl.alternative_table(kept))
+    alts = cl.alternative_table(kept).toPandas()
+    q, n = alts["quality"].to_numpy(), alts["n_chosen"].to_numpy()
+    p = np.exp(cfit.gamma * (q - q.max()))
+    p /= p.sum()
+    scale = q.max() - q.min()
+    assert abs((n * q).sum() / n.sum() - (p * q).sum()) <= 1e-8 * scale
+    sample.unpersist()
