@@ -149,7 +149,9 @@ def _newton_shared_spark(alts: DataFrame, n_students: int, start: float, max_ite
                      (F.sum(F.col("n_chosen") * F.col("quality")) / F.sum("n_chosen"))).first()
     lo, hi, mean_chosen = (float(v) for v in stats)
     if hi == lo or mean_chosen <= lo or mean_chosen >= hi:
-        return None, False, 0, -n_students * math.log(alts.count()), 0.0
+        n_alts = alts.count()
+        alts.unpersist()
+        return None, False, 0, -n_students * math.log(n_alts), 0.0
 
     def sums(g):
         u = F.lit(g) * F.col("quality")
@@ -176,6 +178,7 @@ def _newton_shared_spark(alts: DataFrame, n_students: int, start: float, max_ite
                 break
             t /= 2
         g, ll, grad, info = g + t * step, ll_c, grad_c, info_c
+    alts.unpersist()
     return g, converged, it, ll, info / n_students
 
 
