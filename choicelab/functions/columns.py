@@ -34,7 +34,7 @@ PROGRAM_GROUP_ORDER = ("Arts", "Economics", "Science", "Others")
 MILES_PER_DEGREE = 69.172
 DEGREES_PER_RADIAN = 57.3
 
-# Probability bounds of the original hand-written likelihood routines.
+# Bounds applied by the bounded-probability rule (no renormalising afterwards).
 PROB_FLOOR = 0.000001
 PROB_CEILING = 0.999999
 
