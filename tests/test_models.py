@@ -117,7 +117,7 @@ def test_probabilities_invariant_to_common_shift(spark, mnl_sample):
     assert all(v == pytest.approx(1.0) for v in per_student.values())
 
 
-def test_clamped_probabilities_follow_the_original_routine(spark, mnl_sample):
+def test_clamped_probabilities_bound_non_base_alternatives(spark, mnl_sample):
     coefs = spark.createDataFrame([("A", 9.0, 9.0), ("B", 0.0, 0.0), ("C", -30.0, 0.0)], mnl.COEF_SCHEMA)
     got = {(r[0], r[1]): r[2] for r in mnl.mnl_probabilities_clamped(mnl_sample, coefs).collect()}
     e = 1 + math.exp(-30)
