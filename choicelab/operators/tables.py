@@ -127,10 +127,15 @@ def kth_largest(df: DataFrame, col: str, k: int) -> DataFrame:
 def top_k_with_ties(df: DataFrame, col: str, k: int) -> DataFrame:
     """Rows whose ``col`` is at least the k-th largest value; all non-NULL rows if fewer than k.
 
-    The threshold is a scalar subquery evaluated once and applied as a
-    map-side filter: no global sort and no single-partition window over ``df``.
+    The threshold is found first (one small job over a value histogram) and
+    applied as a literal filter, which Catalyst pushes down to the scan: the
+    second pass reads only the rows at or above the cut. No global sort and no
+    single-partition window over ``df``.
     """
-    return df.where(F.col(col) >= kth_largest(df, col, k).scalar())
+    threshold = kth_largest(df, col, k).first()["threshold"]
+    if threshold is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(col) >= F.lit(threshold))
 
 
 def pivot_wide(df: DataFrame, ids: Sequence[str], key: str, value: str,

@@ -46,9 +46,13 @@ def test_school_statistics_aggregate_partially_without_windows(apps, schools):
         assert "partial_" in text
 
 
-def test_sample_cut_uses_a_bounded_top_k(apps):
-    text = plan_text(adm.estimation_sample(apps, k=1000), mode="simple")
+def test_sample_cut_uses_a_bounded_top_k_and_a_pushed_filter(apps):
+    from choicelab.operators.tables import kth_largest
+
+    text = plan_text(kth_largest(apps, "score", 1000), mode="simple")
     assert "TakeOrderedAndProject" in text and "limit=1000" in text
+    sample_plan = plan_text(adm.estimation_sample(apps, k=1000))
+    assert "GreaterThanOrEqual(score," in sample_plan
 
 
 def test_no_python_in_hot_paths(spark, apps, schools, data_root):
