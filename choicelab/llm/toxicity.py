@@ -1,7 +1,8 @@
 """Toxicity scores from a sparse logistic regression.
 
-Features are hashed words, word pairs and pairs with one word skipped, each
-counted once per text. The weights are learned by FTRL-proximal: every
+Features are hashed words, their stems, word pairs and pairs with one word
+skipped, each counted once per text. Stems, the first letters of a word, carry
+what is learned over to endings that no labelled text has. The weights are learned by FTRL-proximal: every
 coordinate has its own learning rate, and the L1 penalty leaves most weights at
 zero, so that the model stays small enough to broadcast whatever the corpus.
 """
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,35 +22,40 @@ from pyspark.sql import functions as F
 BITS = 20
 # Learn from this many labelled texts at most, those with the smallest hash of their id.
 SAMPLE_ROWS = 16_000
-EPOCHS = 3
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.0, 1.0
+EPOCHS = 2
+ALPHA, BETA, L1, L2 = 0.3, 1.0, 6.0, 1.0
 THRESHOLD = 0.3
+STEM = 4
 
 _WORD = re.compile(r"[^\W\d_]+")
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
 class _Hashes(dict):
-    """Hash of each word, kept for the words seen last."""
+    """Hash of each word or stem, kept for the words seen last."""
+
+    def __init__(self, letters: int | None = None):
+        super().__init__()
+        self.letters = letters
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
-        value = 14695981039346656037  # FNV-1a: the same in every Python process
-        for byte in word.encode("utf-8", "surrogatepass"):
-            value = ((value ^ byte) * 1099511628211) & 0xFFFFFFFFFFFFFFFF
+        value = xxhash.xxh64_intdigest(word[:self.letters].encode("utf-8", "surrogatepass"))
         self[word] = value
         return value
 
 
-_HASHES = _Hashes()
+_HASHES, _STEMS = _Hashes(), _Hashes(STEM)
 
 
 def features(text: str | None) -> np.ndarray:
     """Slots of all features of a text; 0 is always among them and serves as the intercept."""
     words = _WORD.findall((text or "").lower())
     h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    parts = [h * _MIX[0], h[:-1] * _MIX[1] + h[1:] * _MIX[2], h[:-2] * _MIX[2] + h[2:] * _MIX[1]]
+    stems = np.fromiter(map(_STEMS.__getitem__, words), np.uint64, len(words))
+    parts = [h * _MIX[0], (stems + _MIX[1]) * _MIX[2],
+             h[:-1] * _MIX[1] + h[1:] * _MIX[2], h[:-2] * _MIX[2] + h[2:] * _MIX[1]]
     slots = np.concatenate(parts) >> np.uint64(64 - BITS)
     return np.append(slots, np.uint64(0)).astype(np.int32)
 
