@@ -177,6 +177,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without contaminated documents; the others stay unchanged."""
-    kept = docs.columns
-    found = find_passages(docs.withColumn("_text", F.col(text_col)), benchmark, "_text")
-    return found.filter(~is_contaminated(F.col("passages"))).select(*kept)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return find_passages(rows, benchmark).filter(~is_contaminated(F.col("passages"))).select("row.*")

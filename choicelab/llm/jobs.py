@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from choicelab.llm import credentials, decontaminate, exact_dedup, toxicity, warc_store
+from choicelab.llm import (credentials, decontaminate, exact_dedup, line_dedup, packing, pii, simhash,
+                           toxicity, warc_store)
 from choicelab.session import fresh_dir
 from choicelab.sources.tables import read_table
 
@@ -36,3 +37,24 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of equal texts among all documents, and the row of each that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def personal_data_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.personal_data_report(read_table(spark, source_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as token sequences with the corpus's own mixture of sources."""
+    return packing.pack(read_table(spark, source_dir, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the runs of lines that stand earlier in the corpus."""
+    docs = read_table(spark, source_dir, "documents")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near-duplicates of every document."""
+    return simhash.near_duplicates(read_table(spark, source_dir, "documents"))
