@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from choicelab.llm import (credentials, decontaminate, exact_dedup, line_dedup, packing, pii, simhash,
+from choicelab.llm import (credentials, decontaminate, exact_dedup, line_dedup, packing, pii, simhash, suffix_dedup,
                            toxicity, warc_store)
 from choicelab.session import fresh_dir
 from choicelab.sources.tables import read_table
@@ -58,3 +58,8 @@ def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near-duplicates of every document."""
     return simhash.near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document loses when strings that occur elsewhere are removed."""
+    return suffix_dedup.removal_report(read_table(spark, source_dir, "documents"))
