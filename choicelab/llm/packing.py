@@ -11,17 +11,18 @@ round over groups of tasks.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from choicelab.session import fresh_dir, write_table
 
@@ -35,39 +36,23 @@ BACKLOG = 500_000
 MIN_SHARE = 0.001
 TASKS_PER_GROUP = 64
 
-# The byte-level vocabulary splits texts by these rules before it merges bytes. Character classes are
-# spelled out for Latin text, which all Unicode versions agree on; other texts go through the tokenizer.
-_LETTERS, _NUMBERS, _SPACE = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
-_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACE}{_LETTERS}{_NUMBERS}]+"
-                    f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_OTHER = re.compile("[^\x00-\x1b\x20-ɏ]")
-
-
-class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit bytes, equal to the tokenizer's own."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
-
-    def encode(self, text: str) -> bytes:
-        if _OTHER.search(text) or any(s in text for s in self.special):
-            return self._ids(text)
-        known = self.parts
-        if len(known) > 400_000:
-            known.clear()
-        parts = _PARTS.findall(text)
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            for p in set(parts).difference(known):
-                known[p] = self._ids(p)
-            return b"".join([known[p] for p in parts])
+# How the byte-level vocabulary splits texts before it merges bytes, and its special token.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPECIAL = "<|endoftext|>"
+
+
+@lru_cache(maxsize=1)
+def encoding(path: str) -> tiktoken.Encoding:
+    """Encoder for a file of base64 tokens and their ranks; kept by each Python worker."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_PARTS, mergeable_ranks=ranks,
+                             special_tokens={_SPECIAL: len(ranks)})
+
+
+def encode(path: str, text: str) -> bytes:
+    """Token ids of a text as little-endian unsigned 32-bit numbers."""
+    return encoding(path).encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 class Mixer:
@@ -148,8 +133,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, shares: dict[str, float]
          id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Pack all documents into sequences of at most ``SIZE`` tokens.
 
-    ``tokenizer`` is the path of a byte-level vocabulary file, by default
-    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. ``shares``
+    ``tokenizer`` is the path of a byte-level vocabulary with ranks, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names. ``shares``
     maps sources to their target share of the tokens; by default each source
     gets what it has of the text. All tokens are packed whatever the shares:
     when a queue runs dry, others take its place.
@@ -161,17 +146,17 @@ def pack(docs: DataFrame, tokenizer: str | None = None, shares: dict[str, float]
     table gives no pieces.
     """
     spark = docs.sparkSession
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     goal = shares or _shares(rows)
 
     def first_round(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, mixer, part = Encoder(path), Mixer(goal), TaskContext.get().partitionId()
+        mixer, part = Mixer(goal), TaskContext.get().partitionId()
         end, n, out = END_ID.to_bytes(4, "little"), 0, []
         for batch in batches:
             for doc, source, text in zip(batch["doc_id"], batch["source"], batch["text"], strict=True):
-                ids = encoder.encode(text) + end
+                ids = encode(path, text) + end
                 mixer.add(source if source in goal else "", (doc, len(ids) // 4), 0, ids)
                 while mixer.total() > BACKLOG:
                     out += _rows(mixer.fill(), (part << 32) + n)

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from choicelab.llm.packing import SIZE, Encoder, pack
+from choicelab.llm.packing import SIZE, encode, pack
 
 
 @pytest.fixture(scope="module")
@@ -65,9 +65,9 @@ def test_stored_documents_and_mixture(spark, data_root, vocabulary):
     assert abs(sum(shares) / len(shares) - total[top] / tokens) < 0.02
 
 
-def test_encoder_matches_the_tokenizer(spark, data_root, vocabulary):
+def test_ids_match_the_tokenizers_library(spark, data_root, vocabulary):
     texts = [r.text or "" for r in
              spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")).select("text").collect()]
-    encoder = Encoder(vocabulary)
+    ranks = vocabulary.replace(".json", ".tiktoken")
     for text, ids in zip(texts, ids_of(vocabulary, texts), strict=True):
-        assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids[:-1])
+        assert encode(ranks, text) == b"".join(i.to_bytes(4, "little") for i in ids[:-1])
