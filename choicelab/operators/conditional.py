@@ -6,7 +6,7 @@ When the attribute varies only by alternative (as quality does), every
 chooser faces the same probabilities and the likelihood depends on the data
 only through n_j, the number of choosers of each alternative. Fitting then
 needs one grouped aggregate over the choosers and a one-dimensional Newton
-iteration over the alternative table (bounded by the number of alternatives).
+iteration whose steps are single aggregates over the alternative table.
 ``fit_conditional`` handles the general case - attributes that vary by chooser
 and alternative, given as a long choice table - with Newton steps whose
 gradient and information matrix are Spark aggregates over the long table.
@@ -26,13 +26,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from choicelab.functions.columns import clamp
+from choicelab.operators.newton import Maximum, Terms, maximise
 
-# Largest alternative table fitted on the driver; larger tables iterate with Spark aggregates.
-MAX_DRIVER_ALTS = 1_000_000
+log = logging.getLogger(__name__)
 
 
 def alternative_table(sample: DataFrame, choice: str = "alt", attribute: str = "quality") -> DataFrame:
@@ -61,190 +61,89 @@ class ConditionalFit:
         return dict(self.__dict__)
 
 
-def _shared_terms(gamma, q, n):
-    """Log-likelihood, gradient, information and probabilities for shared attributes."""
-    total = n.sum()
-    u = gamma * q
-    m = u.max()
-    e = np.exp(u - m)
-    p = e / e.sum()
-    ll = float(gamma * (n * q).sum() - total * (m + math.log(e.sum())))
-    mean_q = float((p * q).sum())
-    var_q = float((p * q * q).sum() - mean_q ** 2)
-    grad = float((n * q).sum() - total * mean_q)
-    return ll, grad, total * var_q, p
-
-
-def newton_shared(q, n, start: float = 0.0, max_iter: int = 100, tol: float = 1e-12):
-    """Gamma maximising sum_j n_j ln p_j with p = softmax(gamma q).
+def fit_conditional_shared(alts: DataFrame, start: float = 0.0) -> ConditionalFit:
+    """Fit gamma (no constants) from an (alt, quality, n_chosen) table.
 
-    Returns (gamma, converged, iterations); gamma is None when the chosen
-    attribute values leave no finite maximum (all alternatives share one value,
-    or every chooser picked an extreme value).
+    Gamma is None when there is no finite maximum: all alternatives share one
+    quality, or every chooser picked an extreme one.
     """
-    q = np.asarray(q, float)
-    n = np.asarray(n, float)
-    center = float((n * q).sum() / n.sum())
-    qc = q - center
-    spread = float(qc.max() - qc.min()) if len(qc) else 0.0
-    if spread == 0.0:
-        return None, False, 0
-    scale = spread
-    qs = qc / scale
-    mean_chosen = float((n * qs).sum() / n.sum())
-    if mean_chosen <= qs.min() + 1e-15 or mean_chosen >= qs.max() - 1e-15:
-        return None, False, 0
-    g = start * scale
-    ll, grad, info, _ = _shared_terms(g, qs, n)
-    it, converged = 0, False
-    while it < max_iter:
-        if abs(grad) <= tol * n.sum():
-            converged = True
-            break
-        it += 1
-        step = grad / info if info > 0 else math.copysign(1.0, grad)
-        t = 1.0
-        while t > 1e-12:
-            ll_c, grad_c, info_c, _ = _shared_terms(g + t * step, qs, n)
-            if ll_c >= ll - 1e-14 * abs(ll):
-                break
-            t /= 2
-        g, ll, grad, info = g + t * step, ll_c, grad_c, info_c
-    else:
-        converged = abs(grad) <= tol * n.sum()
-    return g / scale, converged, it
-
-
-def fit_conditional_shared(alts: DataFrame, start: float = 0.0) -> ConditionalFit:
-    """Fit gamma (no constants) from an (alt, quality, n_chosen) table."""
-    summary = alts.agg(F.count(F.lit(1)).alias("j"), F.sum("n_chosen").alias("n")).first()
-    n_alts, n_students = int(summary["j"]), int(summary["n"] or 0)
-    if n_alts == 0:
+    alts = alts.select("quality", "n_chosen").persist()
+    q, n = F.col("quality"), F.col("n_chosen")
+    s = alts.agg(F.count(F.lit(1)).alias("j"), F.sum(n).alias("n"), F.min(q).alias("lo"), F.max(q).alias("hi"),
+                 (F.sum(n * q) / F.sum(n)).alias("mean")).first()
+    if not s["j"]:
         return ConditionalFit(None, None, 0.0, 0, 0, False, 0)
-    if n_alts <= MAX_DRIVER_ALTS:
-        pdf = alts.select("quality", "n_chosen").toPandas()
-        q, n = pdf["quality"].to_numpy(float), pdf["n_chosen"].to_numpy(float)
-        gamma, converged, iters = newton_shared(q, n, start)
-        g = 0.0 if gamma is None else gamma
-        ll, _, _, p = _shared_terms(g, q, n)
-        mean_q = float((p * q).sum())
-        var_q = float((p * q * q).sum() - mean_q ** 2)
-    else:
-        gamma, converged, iters, ll, var_q = _newton_shared_spark(alts, n_students, start)
-    std_error = None
-    if gamma is not None and var_q > 0:
-        std_error = 1.0 / math.sqrt(n_students * var_q)
-    fit = ConditionalFit(None if gamma is None else float(gamma),
-                         None if std_error is None else float(std_error),
-                         float(-ll), n_students, n_alts, bool(converged), int(iters))
+    spread = s["hi"] - s["lo"]
+    null_value = s["n"] * math.log(s["j"])
+    margin = 1e-15 * max(spread, 1.0)
+    if not spread or not s["lo"] + margin < s["mean"] < s["hi"] - margin:
+        return ConditionalFit(None, None, null_value, s["n"], s["j"], False, 0)
+    # Centred on the chosen mean and scaled to a spread of one, so the chosen sum is zero.
+    scaled = (q - F.lit(s["mean"])) / F.lit(spread)
+    low, high = (s["lo"] - s["mean"]) / spread, (s["hi"] - s["mean"]) / spread
+
+    def terms(point: np.ndarray) -> Terms:
+        g = float(point[0])
+        top = max(g * low, g * high)
+        e = F.exp(F.lit(g) * scaled - F.lit(top))
+        s0, s1, s2 = alts.agg(F.sum(e), F.sum(e * scaled), F.sum(e * scaled * scaled)).first()
+        mean = s1 / s0
+        return Terms(-s["n"] * (top + math.log(s0)), np.array([-s["n"] * mean]),
+                     np.array([[s["n"] * (s2 / s0 - mean ** 2)]]))
+
+    best = maximise(terms, np.array([start * spread]), lambda t: abs(t.gradient[0]) <= 1e-12 * s["n"])
+    alts.unpersist()
+    information = float(best.terms.information[0, 0])
+    fit = ConditionalFit(float(best.point[0]) / spread,
+                         1.0 / math.sqrt(information) / spread if information > 0 else None,
+                         -best.terms.value, s["n"], s["j"], best.converged, best.iterations)
     log.info("conditional fit: %s", fit.report())
     return fit
 
 
-def _newton_shared_spark(alts: DataFrame, n_students: int, start: float, max_iter: int = 100,
-                         tol: float = 1e-12):
-    """Same iteration, with each step's sums computed as Spark aggregates."""
-    alts = alts.persist()
-    stats = alts.agg(F.min("quality"), F.max("quality"),
-                     (F.sum(F.col("n_chosen") * F.col("quality")) / F.sum("n_chosen"))).first()
-    lo, hi, mean_chosen = (float(v) for v in stats)
-    if hi == lo or mean_chosen <= lo or mean_chosen >= hi:
-        n_alts = alts.count()
-        alts.unpersist()
-        return None, False, 0, -n_students * math.log(n_alts), 0.0
-
-    def sums(g):
-        u = F.lit(g) * F.col("quality")
-        m = alts.agg(F.max(u)).first()[0]
-        e = F.exp(u - F.lit(m))
-        r = alts.agg(F.sum(e), F.sum(e * F.col("quality")), F.sum(e * F.col("quality") ** 2),
-                     F.sum(F.col("n_chosen") * F.col("quality"))).first()
-        s0, s1, s2, nq = (float(v) for v in r)
-        mean_q, var_q = s1 / s0, s2 / s0 - (s1 / s0) ** 2
-        ll = g * nq - n_students * (m + math.log(s0))
-        return ll, nq - n_students * mean_q, n_students * var_q
-
-    g, it, converged = start, 0, False
-    ll, grad, info = sums(g)
-    while it < max_iter:
-        if abs(grad) <= tol * n_students * max(abs(hi), abs(lo), 1.0):
-            converged = True
-            break
-        it += 1
-        step, t = grad / info, 1.0
-        while t > 1e-12:
-            ll_c, grad_c, info_c = sums(g + t * step)
-            if ll_c >= ll - 1e-14 * abs(ll):
-                break
-            t /= 2
-        g, ll, grad, info = g + t * step, ll_c, grad_c, info_c
-    alts.unpersist()
-    return g, converged, it, ll, info / n_students
-
-
 def fit_conditional(long: DataFrame, chooser: str, chosen: str, features: Sequence[str],
                     start: Sequence[float] | None = None, max_iter: int = 50,
-                    tol: float = 1e-10) -> tuple[np.ndarray, bool, int, float]:
+                    tol: float = 1e-10) -> Maximum:
     """General conditional logit on a long table (one row per chooser and alternative).
 
     ``chosen`` flags the chosen row of each chooser; ``features`` vary by row.
-    The table is hash-partitioned by chooser and persisted once, so every
-    Newton step - a per-chooser softmax (window within the partition, no new
-    shuffle) followed by global sums - reads it without re-shuffling. Only
-    K + K^2 + 1 sums reach the driver per step. Returns
-    (coefficients, converged, iterations, log_likelihood).
+    Choosers who face the same features may share their rows: ``chosen`` then
+    counts how many of them took each alternative. The table is partitioned by
+    chooser and persisted once, so that a Newton step - a softmax per chooser,
+    then global sums - does not shuffle it again. Only K + K^2 + 1 sums reach
+    the driver per step.
     """
     k = len(features)
     data = (long.select(F.col(chooser).alias("_i"), F.col(chosen).cast("double").alias("_y"),
                         *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
             .repartition("_i").persist())
     xs = [F.col(f"_x{i}") for i in range(k)]
-    beta = np.zeros(k) if start is None else np.asarray(start, float)
+    pairs = [(a, c) for a in range(k) for c in range(a, k)]
 
-    def terms(b):
-        from pyspark.sql import Window
+    def terms(b: np.ndarray) -> Terms:
         u = sum((F.lit(float(b[i])) * xs[i] for i in range(k)), F.lit(0.0))
         w = Window.partitionBy("_i")
         rows = data.withColumn("_u", u).withColumn("_m", F.max("_u").over(w)).withColumn(
             "_e", F.exp(F.col("_u") - F.col("_m")))
-        aggs = [F.sum("_e").alias("s0"), F.first("_m").alias("m"),
-                F.sum(F.col("_y") * F.col("_u")).alias("yu")]
-        aggs += [F.sum(F.col("_e") * xs[a]).alias(f"s1_{a}") for a in range(k)]
-        aggs += [F.sum(F.col("_y") * xs[a]).alias(f"y_{a}") for a in range(k)]
-        aggs += [F.sum(F.col("_e") * xs[a] * xs[c]).alias(f"s2_{a}_{c}")
-                 for a in range(k) for c in range(a, k)]
-        per = rows.groupBy("_i").agg(*aggs)
-        glob = [F.sum(F.col("yu") - F.col("m") - F.log("s0")).alias("ll")]
-        glob += [F.sum(F.col(f"y_{a}") - F.col(f"s1_{a}") / F.col("s0")).alias(f"g_{a}") for a in range(k)]
-        glob += [F.sum(F.col(f"s2_{a}_{c}") / F.col("s0")
-                       - F.col(f"s1_{a}") * F.col(f"s1_{c}") / (F.col("s0") * F.col("s0")))
-                 .alias(f"h_{a}_{c}") for a in range(k) for c in range(a, k)]
-        r = per.agg(*glob).first()
-        grad = np.array([r[f"g_{a}"] for a in range(k)], float)
-        info = np.zeros((k, k))
-        for a in range(k):
-            for c in range(a, k):
-                info[a, c] = info[c, a] = r[f"h_{a}_{c}"]
-        return float(r["ll"]), grad, info
-
-    ll, grad, info = terms(beta)
-    it, converged = 0, False
-    while it < max_iter:
-        if np.max(np.abs(grad)) <= tol * max(1.0, abs(ll)):
-            converged = True
-            break
-        it += 1
-        step = np.linalg.lstsq(info, grad, rcond=None)[0]
-        t = 1.0
-        while t > 1e-10:
-            cand = beta + t * step
-            ll_c, grad_c, info_c = terms(cand)
-            if ll_c >= ll - 1e-12 * abs(ll):
-                break
-            t /= 2
-        beta, ll, grad, info = cand, ll_c, grad_c, info_c
+        per = rows.groupBy("_i").agg(
+            F.sum("_e").alias("s0"), F.max("_m").alias("m"), F.sum("_y").alias("n"),
+            F.sum(F.col("_y") * F.col("_u")).alias("yu"),
+            *[F.sum(F.col("_e") * xs[a]).alias(f"s1_{a}") for a in range(k)],
+            *[F.sum(F.col("_y") * xs[a]).alias(f"y_{a}") for a in range(k)],
+            *[F.sum(F.col("_e") * xs[a] * xs[c]).alias(f"s2_{a}_{c}") for a, c in pairs])
+        n, s0 = F.col("n"), F.col("s0")
+        r = per.agg(
+            F.sum(F.col("yu") - n * (F.col("m") + F.log(s0))).alias("ll"),
+            *[F.sum(F.col(f"y_{a}") - n * F.col(f"s1_{a}") / s0).alias(f"g_{a}") for a in range(k)],
+            *[F.sum(n * (F.col(f"s2_{a}_{c}") / s0 - F.col(f"s1_{a}") * F.col(f"s1_{c}") / (s0 * s0)))
+              .alias(f"h_{a}_{c}") for a, c in pairs]).first()
+        info = np.array([[r[f"h_{min(a, c)}_{max(a, c)}"] for c in range(k)] for a in range(k)], float)
+        return Terms(float(r["ll"]), np.array([r[f"g_{a}"] for a in range(k)], float), info)
+
+    best = maximise(terms, np.zeros(k) if start is None else np.asarray(start, float),
+                    lambda t: np.max(np.abs(t.gradient)) <= tol * max(1.0, abs(t.value)), max_iter)
     data.unpersist()
-    return beta, converged, it, ll
+    return best
 
 
 # ---------------------------------------------------------------- constants, shares, effects
@@ -290,6 +189,13 @@ def clogit_probabilities(alts: DataFrame, gamma: Column | float) -> DataFrame:
     return with_u.withColumn("prob", F.exp(F.col("_u") - lse)).drop("_u")
 
 
+def clogit_probabilities_clamped(alts: DataFrame, gamma: Column | float) -> DataFrame:
+    """Shares under the bounded rule: the base's constant is 0, every share is bounded, none renormalised."""
+    base = alts.select(F.min("alt")).scalar()
+    from_zero = alts.withColumn("constant", F.when(F.col("alt") == base, F.lit(0.0)).otherwise(F.col("constant")))
+    return clogit_probabilities(from_zero, gamma).withColumn("prob", clamp(F.col("prob")))
+
+
 def clogit_marginal_effects(probs: DataFrame, gamma: Column | float) -> DataFrame:
     """d p_j / d q_k = gamma p_j (1[j = k] - p_k) for every ordered pair (alt, wrt_alt).
 

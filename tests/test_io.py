@@ -82,3 +82,22 @@ def test_ingest_matches_a_python_csv_reading(spark, data_root):
         fields = next(csv.reader([text[(r["file_name"], r["line_no"])]]))
         assert len(fields) == 18 and int(fields[0]) == r["student_id"]
         assert (r["home_district"] or "") == fields[16]
+
+
+def test_lines_that_begin_with_a_bare_comma_and_very_long_fields(spark, scratch):
+    long = "x, " * 35_000
+    bare = HEADER.replace('""', "", 1)
+    record = f'21,300,15,1,1001,NA,NA,NA,NA,NA,"{long}","","","","","","North",1'
+    lines = [("f.csv", 1, bare), ("f.csv", 2, record), ("f.csv", 3, ",300,15"), ("f.csv", 4, f'"{long}')]
+    parsed = parse_applicant_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    assert [r["program_1"] for r in parsed.records.collect()] == [long]
+    assert sorted(r["line_no"] for r in parsed.quarantine.collect()) == [3, 4]
+    rows = [(None, long, "t", 1.0), (None, "b", "t", 2.0)]
+    write_csv(spark.createDataFrame(rows, COEFS), os.path.join(scratch, "long"))
+    assert sorted(r["estimate"] for r in read_csv(spark, os.path.join(scratch, "long"), COEFS).collect()) == [1.0, 2.0]
+    path = os.path.join(scratch, "bare")
+    os.makedirs(path)
+    with open(os.path.join(path, "part.csv"), "w") as out:
+        out.write(f',"estimate"\n,1.5\n"{long}",2.5\n')
+    got = read_csv(spark, path, T.StructType([T.StructField("estimate", T.DoubleType())])).collect()
+    assert sorted(r["estimate"] for r in got) == [1.5, 2.5]

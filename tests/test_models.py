@@ -56,12 +56,15 @@ def test_multinomial_fit_ignores_row_order_and_warm_start(spark, mnl_sample):
     assert c["C"][1] == pytest.approx(math.log(4), abs=1e-9)
 
 
-def test_multinomial_mllib_path_agrees(mnl_sample):
-    fit = mnl.fit_multinomial(mnl_sample, max_driver_cells=1)
-    c = coef_map(fit.coefficients)
-    assert fit.method == "mllib"
-    assert c["B"][1] == pytest.approx(math.log(2), abs=1e-3)
-    assert c["C"][1] == pytest.approx(math.log(4), abs=1e-3)
+def test_multinomial_fit_adds_up_many_partitions(spark, mnl_sample, monkeypatch):
+    # One distinct value per chooser: the counts are as many as the choosers.
+    spread = mnl_sample.withColumn("score", F.col("score") + F.col("student_id") / 1000)
+    whole = mnl.fit_multinomial(spread.coalesce(1))
+    monkeypatch.setattr(mnl, "VALUES_AT_ONCE", 2)
+    parts = mnl.fit_multinomial(spread.repartition(7))
+    assert whole.converged and parts.converged
+    a, b = coef_map(whole.coefficients), coef_map(parts.coefficients)
+    assert all(a[k] == pytest.approx(b[k], abs=1e-8) for k in "ABC")
 
 
 def test_multinomial_probabilities_and_likelihood(mnl_sample):
@@ -166,9 +169,13 @@ def test_general_conditional_fit_agrees_with_shared_fit(cl_sample):
     long = expand_choice_sets(cl_sample.select("student_id", F.col("alt").alias("own")), alts,
                               chooser_alt="own")
     assert long.count() == 21 and long.where("chosen").count() == 7
-    beta, converged, _, ll = cl.fit_conditional(long, "student_id", "chosen", ["quality"])
-    assert converged and beta[0] == pytest.approx(math.log(2), abs=1e-8)
-    assert -ll == pytest.approx(6.689899, abs=1e-6)
+    fit = cl.fit_conditional(long, "student_id", "chosen", ["quality"])
+    assert fit.converged and fit.point[0] == pytest.approx(math.log(2), abs=1e-8)
+    assert -fit.terms.value == pytest.approx(6.689899, abs=1e-6)
+    shared = long.groupBy("_alt", "quality").agg(F.sum(F.col("chosen").cast("int")).alias("n")).withColumn("who", F.lit(1))
+    counted = cl.fit_conditional(shared, "who", "n", ["quality"])
+    assert counted.point[0] == pytest.approx(fit.point[0], abs=1e-8)
+    assert counted.terms.value == pytest.approx(fit.terms.value, abs=1e-8)
 
 
 def test_restricted_choice_set_refit(cl_sample):
@@ -184,12 +191,19 @@ def test_no_finite_gamma_when_all_choices_share_one_quality(spark):
     assert fit.gamma is None and fit.std_error is None
 
 
-def test_newton_on_separated_data_meets_the_score_equations():
+def test_separated_data_meet_the_score_equations(spark):
     # Alternative B is chosen only at the highest value: no finite maximum exists.
-    x = np.array([0.0, 1.0, 2.0])
-    counts = np.array([[3, 0], [2, 0], [1, 1]], dtype=float)
-    ic, sl, conv, _, _, resid = mnl.newton_multinomial(x, counts, max_iter=200)
-    assert resid < 1e-4
+    rows = [(0, "A")] * 3 + [(1, "A")] * 2 + [(2, "A"), (2, "B")]
+    fit = mnl.fit_multinomial(spark.createDataFrame(rows, "score int, alt string"))
+    assert fit.max_relative_residual < 1e-4
+
+
+def test_clamped_conditional_shares(spark):
+    alts = spark.createDataFrame([("A", 0.0, 50.0), ("B", 0.0, 0.0), ("C", 0.0, -40.0)],
+                                 "alt string, quality double, constant double")
+    got = {r["alt"]: r["prob"] for r in cl.clogit_probabilities_clamped(alts, 1.0).collect()}
+    assert got == {"A": pytest.approx(0.5), "B": pytest.approx(0.5), "C": 0.000001}
+    assert cl.clogit_probabilities_clamped(alts.where("alt = 'A'"), 1.0).first()["prob"] == 0.999999
 
 
 def test_fits_on_real_sample_meet_their_score_equations(spark, data_root):
