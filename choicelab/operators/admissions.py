@@ -31,7 +31,7 @@ from choicelab.operators.choices import (
     first_school_entry, n_listed, placed_entry, ranked_choices, slot_entries)
 from choicelab.operators.directory import (
     canonical_schools, district_points, school_district_pairs)
-from choicelab.operators.tables import combine_rows, top_k_with_ties
+from choicelab.operators.tables import combine_rows, kth_largest
 from choicelab.sources.tables import N_SLOTS
 
 
@@ -68,10 +68,14 @@ def school_stats_summary(applicants: DataFrame) -> DataFrame:
                           F.avg("quality_skip").alias("mean_quality_skip"))
 
 
-def admitted_with_school_stats(applicants: DataFrame) -> DataFrame:
-    """Each admitted student beside the size, cutoff and quality of their school."""
+def admitted_with_school_stats(applicants: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each admitted student beside the size, cutoff and quality of their school.
+
+    ``stats`` is the result of ``school_stats``. As a stored table its size is
+    known, so it is broadcast while it is small and no school's students meet
+    in one task.
+    """
     admitted = admitted_students(applicants)
-    stats = school_stats_from(admitted)
     return (admitted.join(stats, "school_code", "inner")
             .select("student_id", "school_code", "score", "size", "cutoff", "quality",
                     (F.col("score") - F.col("quality")).alias("score_gap")))
@@ -119,8 +123,8 @@ def district_score_quantiles(applicants: DataFrame, accuracy: int = 10000) -> Da
                     F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
 
 
-def school_applicant_reach(applicants: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct students listing each school in any slot (HyperLogLog++).
+def school_applicant_reach(applicants: DataFrame, log2_slots: int = 14) -> DataFrame:
+    """Approximate distinct students listing each school in any slot (HyperLogLog sketch).
 
     The sketch ignores repeats, so neither repeated rows nor a school listed
     twice by one student inflate the estimate, and no de-duplication shuffle
@@ -130,7 +134,7 @@ def school_applicant_reach(applicants: DataFrame, rsd: float = 0.01) -> DataFram
                                                                 for k in range(1, N_SLOTS + 1)]))
                               .alias("school_code"))
     return (codes.where(F.col("school_code").isNotNull()).groupBy("school_code")
-            .agg(F.approx_count_distinct("student_id", rsd).alias("approx_students")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("student_id", log2_slots)).alias("approx_students")))
 
 
 # ---------------------------------------------------------------- market counts
@@ -236,6 +240,40 @@ def program_demand(applicants: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("slot") == F.col("placement"), F.lit(1))).alias("n_admitted")))
 
 
+def school_program_capacity(applicants: DataFrame, program_seats: DataFrame) -> DataFrame:
+    """Seats granted to each program of each school against the students admitted to it.
+
+    A pair appears when it has a grant or an admitted student. Programs compare
+    exactly as stored. ``free_seats`` is negative where more students were
+    admitted than seats granted, and NULL without a known number of seats.
+    """
+    admitted = (admitted_choice(applicants, "slot")
+                .where(F.col("school_code").isNotNull() & non_blank(F.col("program")))
+                .groupBy("school_code", "program").agg(F.count(F.lit(1)).alias("n_admitted")))
+    seats = program_seats.groupBy("school_code", "program").agg(F.sum("seats").alias("seats"))
+    n_admitted = F.coalesce("n_admitted", F.lit(0).cast("bigint"))
+    return seats.join(admitted, ["school_code", "program"], "full").select(
+        "school_code", "program", "seats", n_admitted.alias("n_admitted"),
+        (F.col("seats") - n_admitted).alias("free_seats"))
+
+
+def school_head_to_head(applicants: DataFrame) -> DataFrame:
+    """For every two schools that students list together: how many rank which of them higher.
+
+    A list has at most six schools, so a student adds at most fifteen pairs;
+    they are counted before the shuffle.
+    """
+    students = distinct_students(applicants, [f"school_code_{k}" for k in range(1, N_SLOTS + 1)])
+    codes = F.filter(F.array_distinct(F.array(*[F.col(f"school_code_{k}") for k in range(1, N_SLOTS + 1)])),
+                     lambda c: c.isNotNull())
+    above = (students.select(codes.alias("codes")).select("codes", F.posexplode("codes").alias("at", "higher"))
+             .select("higher", F.explode(F.slice("codes", F.col("at") + 2, F.lit(N_SLOTS))).alias("lower")))
+    a_first = F.col("higher") < F.col("lower")
+    return (above.groupBy(F.least("higher", "lower").alias("school_a"), F.greatest("higher", "lower").alias("school_b"))
+            .agg(F.count(F.lit(1)).alias("n_both"), F.count(F.when(a_first, 1)).alias("n_prefer_a"),
+                 F.count(F.when(~a_first, 1)).alias("n_prefer_b")))
+
+
 # ---------------------------------------------------------------- distances
 
 def _school_points(schools_raw: DataFrame) -> DataFrame:
@@ -259,6 +297,21 @@ def application_distance(applicants: DataFrame, schools_raw: DataFrame, district
         "student_id", "slot", "school_code", "program", "home_district", "miles")
 
 
+def group_distances(districts: DataFrame, schools_raw: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``miles`` to ``pairs`` of home district and school group.
+
+    A group's distance is that to its nearest school with known coordinates;
+    NULL when the district or every school of the group has none.
+    """
+    homes = district_points(districts).withColumnRenamed("district", "home_district")
+    points = _school_points(schools_raw).select(school_group(F.col("school_code")).alias("school_group"),
+                                                "school_lon", "school_lat")
+    miles = flat_miles(F.col("school_lon"), F.col("school_lat"), F.col("home_lon"), F.col("home_lat"))
+    nearest = (pairs.select("home_district", "school_group").distinct().join(homes, "home_district")
+               .join(points, "school_group").groupBy("home_district", "school_group").agg(F.min(miles).alias("miles")))
+    return pairs.join(nearest, ["home_district", "school_group"], "left")
+
+
 def admitted_distance_stats(applicants: DataFrame, schools_raw: DataFrame, districts: DataFrame) -> DataFrame:
     """Per school: admitted count, count with known distance, mean and max miles."""
     admitted = admitted_students(applicants, extra=("home_district",))
@@ -386,11 +439,11 @@ def unknown_school_codes(applicants: DataFrame, schools_raw: DataFrame) -> DataF
 
 def duplicate_applicant_rows(applicants: DataFrame) -> DataFrame:
     """Student numbers with two or more rows, and whether those rows are identical."""
-    row = F.struct(*[F.col(c) for c in applicants.columns])
-    return (applicants.groupBy("student_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+    versions = applicants.groupBy(*applicants.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (versions.groupBy("student_id")
+            .agg(F.sum("_n").alias("n_rows"), (F.count(F.lit(1)) == 1).alias("identical"))
             .where(F.col("n_rows") >= 2)
-            .select("student_id", "n_rows", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
+            .select("student_id", "n_rows", "identical"))
 
 
 def district_summary(applicants: DataFrame, schools_raw: DataFrame, districts: DataFrame) -> DataFrame:
@@ -472,12 +525,10 @@ def estimation_sample(applicants: DataFrame, k: int = 20000) -> DataFrame:
     """
     quality = collapsed_choice_stats(applicants).select("alt", "quality")
     entry = first_school_entry()
-    candidates = (applicants.where(F.col("score").isNotNull())
-                  .select("student_id", "score",
-                          choice_alt(entry["school_code"], entry["program"]).alias("alt"),
-                          entry["school_code"].alias("_code"))
-                  .where(F.col("_code").isNotNull()).drop("_code"))
-    candidates = distinct_students(candidates)
-    top = top_k_with_ties(candidates, "score", k)
+    listed = applicants.where(F.col("score").isNotNull() & first_school().isNotNull())
+    cut = kth_largest(distinct_students(listed, ["score"]), "score", k).first()["threshold"]
+    # A literal, so that the scan reads only the rows at or above the cut.
+    top = distinct_students(listed.where(F.col("score") >= F.lit(cut)).select(
+        "student_id", "score", choice_alt(entry["school_code"], entry["program"]).alias("alt")))
     return top.join(quality, "alt", "left").select("student_id", "alt", "quality", "score")
 

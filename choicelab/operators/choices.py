@@ -41,7 +41,12 @@ def distinct_students(applicants: DataFrame, columns: Sequence[str] | None = Non
     if columns is not None:
         keep = ["student_id"] + [c for c in columns if c != "student_id"]
         applicants = applicants.select(*keep)
-    return applicants.distinct()
+    return _without_copies(applicants)
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies of a student's row; a stream then keeps no more than the student's id as state."""
+    return rows.dropDuplicates(["student_id"]) if rows.isStreaming else rows.distinct()
 
 
 def slot_entries(n_slots: int = N_SLOTS) -> Column:
@@ -114,13 +119,12 @@ def ranked_choices(students: DataFrame, keep: Sequence[str] = ("score", "home_di
     return students.select("student_id", *keep, F.inline(slot_entries(n_slots)))
 
 
-def admitted_choice(applicants: DataFrame, basis: str = "slot", require_school: bool = False,
-                    extra: Sequence[str] = ()) -> DataFrame:
+def admitted_choice(applicants: DataFrame, basis: str = "slot") -> DataFrame:
     """The entry each placed student was admitted to, one row per student.
 
-    Columns: ``student_id, placement, slot, school_code, program, score`` and
-    ``extra``. ``slot`` is the entry's original slot number. Under ``slot``
-    an empty slot still gives a row unless ``require_school``.
+    Columns: ``student_id, placement, slot, school_code, program, score``.
+    ``slot`` is the entry's original slot number. Under ``slot`` an empty slot
+    still gives a row.
 
     The placement is resolved on the wide row before de-duplication, so the
     shuffle on ``student_id`` carries only placed students and seven columns.
@@ -128,20 +132,20 @@ def admitted_choice(applicants: DataFrame, basis: str = "slot", require_school:
     entry = placed_entry(basis)
     resolved = (applicants
                 .where(F.col("placement").between(1, N_SLOTS))
-                .select("student_id", "placement", "score", *extra, entry.alias("e"))
+                .select("student_id", "placement", "score", entry.alias("e"))
                 .where(F.col("e").isNotNull()))
-    if require_school:
-        resolved = resolved.where(F.col("e.school_code").isNotNull())
     resolved = resolved.select("student_id", "placement", F.col("e.slot").alias("slot"),
                                F.col("e.school_code").alias("school_code"),
-                               F.col("e.program").alias("program"), "score", *extra)
-    return resolved.distinct()
+                               F.col("e.program").alias("program"), "score")
+    return _without_copies(resolved)
 
 
 def admitted_students(applicants: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Admitted students: placement p in 1..6 and slot p names a school.
 
-    Columns: ``student_id, school_code, program, placement, score`` and ``extra``.
+    Columns: ``student_id, school_code, score`` and ``extra``; no others are shuffled.
     """
-    return (admitted_choice(applicants, "slot", require_school=True, extra=extra)
-            .select("student_id", "school_code", "program", "placement", "score", *extra))
+    resolved = (applicants.where(F.col("placement").between(1, N_SLOTS))
+                .select("student_id", placed_entry("slot")["school_code"].alias("school_code"), "score", *extra)
+                .where(F.col("school_code").isNotNull()))
+    return _without_copies(resolved)

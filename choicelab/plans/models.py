@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from choicelab.operators import admissions as adm
 from choicelab.operators import conditional as cl
 from choicelab.operators import multinomial as mnl
+from choicelab.operators.choices import distinct_students
 from choicelab.operators.tables import exclude_matching, expand_choice_sets
 from choicelab.plans.reports import STUDENT_SLOTS_SQL
 from choicelab.session import fresh_dir, write_table
@@ -113,16 +115,20 @@ def mnl_fit_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mnl_fit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-likelihood at the estimate and at zero, deviance, AIC, pseudo R^2."""
-    _, fit = _fit_mnl(spark, source_dir)
-    nll, null = -fit.log_likelihood, -fit.null_log_likelihood
-    row = (fit.n_choosers, fit.n_alts, nll, null, 2 * nll, 2 * nll + 4 * (fit.n_alts - 1),
-           1 - nll / null if null else None)
-    schema = ("n_students bigint, n_alts bigint, neg_log_likelihood double, "
-              "null_neg_log_likelihood double, deviance double, aic double, pseudo_r2 double")
-    return spark.createDataFrame([row], schema)
+    sample, fit = _fit_mnl(spark, source_dir)
+    return fit_summary(sample, fit.coefficients)
+
 
+def fit_summary(sample: DataFrame, coefs: DataFrame) -> DataFrame:
+    """Goodness of fit of given coefficients on the sample they were fitted to."""
+    n_alts = coefs.select(F.count_distinct("alt")).scalar()
+    nll, null = F.col("neg_log_likelihood"), F.col("null_neg_log_likelihood")
+    return mnl.mnl_neg_log_likelihood(sample, coefs).select(
+        F.col("n_choosers").alias("n_students"), n_alts.alias("n_alts"), nll, null, (2 * nll).alias("deviance"),
+        (2 * nll + 4 * (n_alts - 1)).alias("aic"), F.when(null != 0, 1 - nll / null).alias("pseudo_r2"))
 
-def multinomial_logit_study(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def multinomial_logit_study(spark: SparkSession, source_dir: str, sample: DataFrame | None = None) -> DataFrame:
     """Fit, save the coefficients as CSV, refit from them, and report marginal effects.
 
     The first fit's coefficients are written as a headered CSV (alt labels,
@@ -130,7 +136,8 @@ def multinomial_logit_study(spark: SparkSession, source_dir: str) -> DataFrame:
     both fits' convergence reports are stored. Returns per alternative:
     n_chosen, intercept, score_coef and the average marginal effect of score.
     """
-    sample, first = _fit_mnl(spark, source_dir)
+    sample = sample or _sample(spark, source_dir)
+    first = mnl.fit_multinomial(sample)
     csv_path = fresh_dir(spark, "mnl_coefficients_csv")
     write_csv(first.coefficients, csv_path)
     start = read_csv(spark, csv_path, mnl.COEF_SCHEMA)
@@ -169,9 +176,9 @@ def mnl_predicted_counts_given(spark: SparkSession, source_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- conditional logit
 
-def clogit_fit_row(spark: SparkSession, source_dir: str) -> DataFrame:
+def clogit_fit_row(spark: SparkSession, source_dir: str, sample: DataFrame | None = None) -> DataFrame:
     """Quality coefficient, its standard error and the fitted negative log-likelihood."""
-    sample = _sample(spark, source_dir)
+    sample = sample or _sample(spark, source_dir)
     n_dropped = sample.where(F.col("quality").isNull()).count()
     fit = cl.fit_conditional_shared(cl.alternative_table(sample))
     schema = ("gamma double, std_error double, neg_log_likelihood double, n_students bigint, "
@@ -201,6 +208,43 @@ def clogit_probabilities_given(spark: SparkSession, source_dir: str) -> DataFram
     return cl.clogit_probabilities(alts, gamma).select("alt", "quality", "constant", "prob")
 
 
+def clogit_probabilities_clamped_given(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares under the rule that bounds every alternative, the base included."""
+    _, alts, gamma = _given_alternatives(spark, source_dir)
+    return cl.clogit_probabilities_clamped(alts, gamma).select("alt", "quality", "prob")
+
+
+def clogit_quality_distance_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conditional logit of first choice on the quality of an alternative and its distance from home.
+
+    An alternative stands for a school group, and its distance is that to the
+    group's nearest school. Students whose own alternative has no known quality
+    or distance are left out. Students of one district face the same distances,
+    so the fit works on one choice set per district with counts.
+    """
+    schools, districts = tables.school_directory(spark, source_dir), tables.districts(spark, source_dir)
+    homes = distinct_students(tables.applicants(spark, source_dir), ["home_district"])
+    sample = (_sample(spark, source_dir).where(F.col("quality").isNotNull()).join(homes, "student_id")
+              .withColumn("school_group", F.substring("alt", 1, 3)))
+    counts = write_table(
+        adm.group_distances(districts, schools, sample).where(F.col("miles").isNotNull())
+        .groupBy("home_district", "alt", "quality").agg(F.count(F.lit(1)).alias("n")),
+        fresh_dir(spark, "district_choices"))
+    sets = expand_choice_sets(counts.select("home_district", F.lit("").alias("own")).distinct(),
+                              counts.select("alt", "quality").distinct(), chooser_alt="own")
+    pairs = sets.select("home_district", F.col("_alt").alias("alt"), "quality",
+                        F.substring("_alt", 1, 3).alias("school_group"))
+    long = (adm.group_distances(districts, schools, pairs)
+            .join(counts.drop("quality"), ["home_district", "alt"], "left").fillna(0, ["n"]))
+    fit = cl.fit_conditional(long, "home_district", "n", ["quality", "miles"], tol=1e-8)
+    errors = np.sqrt(np.diag(np.linalg.pinv(fit.terms.information)))
+    total = counts.agg(F.sum("n").alias("n"), F.count_distinct("alt").alias("j")).first()
+    return spark.createDataFrame(
+        [(term, float(b), float(e), total["n"], total["j"], -fit.terms.value)
+         for term, b, e in zip(("quality", "distance"), fit.point, errors)],
+        "term string, estimate double, std_error double, n_students bigint, n_alts bigint, neg_log_likelihood double")
+
+
 def clogit_neg_log_likelihood_given(spark: SparkSession, source_dir: str) -> DataFrame:
     sample, alts, gamma = _given_alternatives(spark, source_dir)
     return cl.clogit_neg_log_likelihood(sample, cl.clogit_probabilities(alts, gamma))
@@ -219,12 +263,12 @@ def _fitted_conditional(sample: DataFrame):
     return fit, cl.clogit_probabilities(constants, gamma)
 
 
-def conditional_logit_study(spark: SparkSession, source_dir: str) -> DataFrame:
+def conditional_logit_study(spark: SparkSession, source_dir: str, sample: DataFrame | None = None) -> DataFrame:
     """Gamma, constants, predicted shares and own-quality effects per alternative.
 
     The full alternative-by-alternative effect matrix is written as a table.
     """
-    sample = _sample(spark, source_dir)
+    sample = sample or _sample(spark, source_dir)
     fit, probs = _fitted_conditional(sample)
     gamma = 0.0 if fit.gamma is None else fit.gamma
     probs = write_table(probs, fresh_dir(spark, "clogit_shares"))
@@ -235,10 +279,10 @@ def conditional_logit_study(spark: SparkSession, source_dir: str) -> DataFrame:
                         (g * F.col("prob") * (1 - F.col("prob"))).alias("own_effect"))
 
 
-def restricted_choice_shares(spark: SparkSession, source_dir: str,
+def restricted_choice_shares(spark: SparkSession, source_dir: str, sample: DataFrame | None = None,
                              pattern: str = RESTRICTED_PATTERN) -> DataFrame:
     """Shares before and after removing alternatives matching ``pattern`` and their choosers."""
-    sample = _sample(spark, source_dir).where(F.col("quality").isNotNull())
+    sample = (sample or _sample(spark, source_dir)).where(F.col("quality").isNotNull())
     _, before = _fitted_conditional(sample)
     restricted = exclude_matching(sample, "alt", pattern)
     fit_after, after = _fitted_conditional(restricted)

@@ -85,7 +85,8 @@ def school_stats_overall(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def admitted_beside_school_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return adm.admitted_with_school_stats(_app(spark, source_dir))
+    """Admitted students beside the statistics of their school, which are written first."""
+    return adm.admitted_with_school_stats(_app(spark, source_dir), school_stats_table(spark, source_dir))
 
 
 def school_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,6 +146,16 @@ def choice_list_length_report(spark: SparkSession, source_dir: str) -> DataFrame
     return adm.choice_list_lengths(_app(spark, source_dir))
 
 
+def program_capacity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seats granted to each program of each school against the students admitted to it."""
+    return adm.school_program_capacity(_app(spark, source_dir), tables.program_seats(spark, source_dir))
+
+
+def school_rivalry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools that compete for the same students, and which of two those students rank higher."""
+    return adm.school_head_to_head(_app(spark, source_dir))
+
+
 def score_band_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return adm.placement_by_score_band(_app(spark, source_dir))
 

@@ -1,77 +1,116 @@
 """End-to-end admissions study: every report and model output, resumable after a stop.
 
-Each step's result is written below a folder that depends only on the source
-folder (``session.stable_dir``); a step that finishes appends a line to the
+Each step's result is written once, below a folder that depends on the source
+files: their names, sizes and times. A step that finishes appends a line to the
 run's manifest. A restarted run reads the manifest and skips finished steps, so
-a stop costs at most the step that was running. A retried step writes to a new
-attempt folder, never over an earlier one.
+a stop costs at most the step that was running; after new data has arrived,
+everything is computed again. A retried step writes to a new attempt folder,
+never over an earlier one. Steps may build on the tables of earlier ones, so
+the estimation sample and the large fit are computed once.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from choicelab.operators import admissions as adm
 from choicelab.plans import models, reports
-from choicelab.session import stable_dir
+from choicelab.session import read_if_written, stable_dir
+from choicelab.sources import tables
 
 MANIFEST_SCHEMA = "step string, path string, n_rows bigint"
+SOURCES = (tables.APPLICANTS, tables.SCHOOL_DIRECTORY, tables.DISTRICTS)
 
-# Steps in run order: source tables -> cleaned directory -> statistics -> sample -> models.
-STEPS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
+
+def _school_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return adm.school_stats(tables.applicants(spark, source_dir))
+
+
+def _program_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return adm.program_profile(tables.applicants(spark, source_dir), tables.school_directory(spark, source_dir))
+
+
+def _application_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return adm.application_distance(tables.applicants(spark, source_dir), tables.school_directory(spark, source_dir),
+                                    tables.districts(spark, source_dir))
+
+
+def _admitted_with_stats(spark: SparkSession, source_dir: str, stats: DataFrame) -> DataFrame:
+    return adm.admitted_with_school_stats(tables.applicants(spark, source_dir), stats)
+
+
+def _estimation_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return adm.estimation_sample(tables.applicants(spark, source_dir), models.SAMPLE_SIZE)
+
+
+def _fit_summary(spark: SparkSession, source_dir: str, sample: DataFrame, fitted: DataFrame) -> DataFrame:
+    return models.fit_summary(sample, fitted)
+
+
+# Name, job and the earlier steps whose tables the job takes.
+STEPS = [
     ("canonical_schools", reports.canonical_school_rows),
     ("directory_conflicts", reports.directory_conflict_report),
+    ("unknown_school_codes", reports.unknown_school_code_report),
+    ("duplicate_applicant_rows", reports.duplicate_row_report),
+    ("invalid_placements", reports.invalid_placement_report),
     ("admissions_overview", reports.market_overview),
-    ("school_stats", reports.school_stats_table),
+    ("school_stats", _school_stats),
+    ("admitted_with_school_stats", _admitted_with_stats, "school_stats"),
     ("school_profile", reports.school_profile_table),
-    ("program_profile", reports.program_profile_table),
-    ("application_distance", reports.application_distance_table),
+    ("program_profile", _program_profile),
+    ("top_scorers_by_school", reports.school_top_scorers),
+    ("application_distance", _application_distance),
+    ("admitted_distance_stats", reports.admitted_distance_report),
+    ("distance_by_slot", reports.distance_by_rank_report),
     ("district_summary", reports.district_summary_report),
+    ("district_school_flows", reports.district_flow_report),
     ("school_demand", reports.school_demand_report),
+    ("program_demand", reports.program_demand_report),
+    ("choice_list_lengths", reports.choice_list_length_report),
     ("placement_outcomes", reports.placement_outcome_report),
-    ("unknown_school_codes", reports.unknown_school_code_report),
-    ("invalid_placements", reports.invalid_placement_report),
+    ("placement_by_score_band", reports.score_band_report),
     ("collapsed_choice_stats", reports.collapsed_alternative_stats),
-    ("estimation_sample", models.estimation_sample_table),
-    ("multinomial_logit", models.multinomial_logit_study),
-    ("mnl_fit_summary", models.mnl_fit_summary),
-    ("conditional_logit", models.conditional_logit_study),
-    ("clogit_fit", models.clogit_fit_row),
-    ("restricted_choice_shares", models.restricted_choice_shares),
+    ("group_quality_pivot", reports.group_quality_table),
+    ("estimation_sample", _estimation_sample),
+    ("multinomial_logit", models.multinomial_logit_study, "estimation_sample"),
+    ("mnl_fit_summary", _fit_summary, "estimation_sample", "multinomial_logit"),
+    ("conditional_logit", models.conditional_logit_study, "estimation_sample"),
+    ("clogit_fit", models.clogit_fit_row, "estimation_sample"),
+    ("restricted_choice_shares", models.restricted_choice_shares, "estimation_sample"),
 ]
 
 
-def _finished(spark: SparkSession, manifest: str) -> DataFrame:
-    try:
-        return spark.read.parquet(manifest)
-    except AnalysisException:  # first attempt: no step has finished yet
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+def source_version(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a file of the source tables is added, replaced or removed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [tables.table_path(source_dir, name) for name in SOURCES])
+    mark = F.xxhash64("path", "length", F.col("modificationTime").cast("string")).cast("decimal(38,0)")
+    n, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    return f"{n}:{total}"
 
 
-def run_study(spark: SparkSession, source_dir: str,
-              steps: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = STEPS) -> DataFrame:
+def run_study(spark: SparkSession, source_dir: str, steps: list[tuple] = STEPS) -> DataFrame:
     """Run every step not yet finished for ``source_dir``; return the manifest (step, path, n_rows)."""
-    root = stable_dir(spark, "choice_study_run", source_dir)
+    root = stable_dir(spark, "choice_study_run", f"{source_dir} {source_version(spark, source_dir)}")
     manifest = f"{root}/manifest"
-    done = {r["step"] for r in _finished(spark, manifest).select("step").collect()}
-    for name, job in steps:
+    done = {r["step"]: r["path"] for r in read_if_written(spark, manifest, MANIFEST_SCHEMA).collect()}
+    for name, job, *needs in steps:
         if name in done:
             continue
-        path = f"{root}/{name}/{uuid.uuid4().hex}"
-        job(spark, source_dir).write.mode("errorifexists").parquet(path)
-        n_rows = spark.read.parquet(path).count()
-        (spark.createDataFrame([(name, path, n_rows)], MANIFEST_SCHEMA)
+        done[name] = f"{root}/{name}/{uuid.uuid4().hex}"
+        job(spark, source_dir, *[spark.read.parquet(done[n]) for n in needs]).write.parquet(done[name])
+        n_rows = spark.read.parquet(done[name]).count()
+        (spark.createDataFrame([(name, done[name], n_rows)], MANIFEST_SCHEMA)
          .write.mode("append").parquet(manifest))
-    order = {name: i for i, (name, _) in enumerate(steps)}
-    result = _finished(spark, manifest).dropDuplicates(["step"])
-    ranks = spark.createDataFrame(list(order.items()), "step string, position int")
-    return result.join(ranks, "step", "left").orderBy("position").drop("position")
+    ranks = spark.createDataFrame([(s[0], k) for k, s in enumerate(steps)], "step string, position int")
+    return (spark.read.parquet(manifest).dropDuplicates(["step"]).join(ranks, "step", "left")
+            .orderBy("position").drop("position"))
 
 
 def choice_study_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole study over the tables in ``source_dir`` (see ``run_study``)."""
     return run_study(spark, source_dir)
-

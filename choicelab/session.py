@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from; applied only where the session leaves them unset.
@@ -21,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Keeps the state of streams on disk, so it may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -52,14 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared folder."""
-    root = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return root
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/choicelab/{name}/{uuid.uuid4().hex}"
@@ -75,12 +71,6 @@ def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     return f"{shared_dir(spark)}/choicelab/{name}/{digest}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that cuts lineage: survives the loss of executors."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
@@ -88,3 +78,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one when nothing was written there yet.
+
+    Any other problem, such as a missing permission, is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -15,6 +15,7 @@ APPLICANT_FILES = "applicant_files"
 SCHOOL_DIRECTORY = "school_directory"
 DISTRICTS = "districts"
 CHOICE_COEFS = "choice_coefs"
+PROGRAM_SEATS = "program_seats"
 
 N_SLOTS = 6
 
@@ -57,3 +58,7 @@ def districts(spark: SparkSession, folder: str) -> DataFrame:
 
 def choice_coefs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CHOICE_COEFS)
+
+
+def program_seats(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, PROGRAM_SEATS)

@@ -3,7 +3,8 @@
 Pattern shared by every job here:
 
 * the source is a folder (or glob) of Parquet files read with
-  ``readStream``; ``max_files_per_trigger`` splits a backlog into batches;
+  ``readStream``; ``max_files_per_trigger`` may split a backlog into batches,
+  by default one batch takes all that has arrived;
 * per-student de-duplication is Spark's streaming ``dropDuplicates`` on
   ``student_id``, so a repeated record arriving in a later batch is counted
   once (its state holds one key per student);
@@ -30,10 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from choicelab.operators import admissions as adm
+from choicelab.session import DEFAULT_CONF, read_if_written
 from choicelab.sources.applicant_files import latest_per_student, parse_applicant_lines
 from choicelab.sources.tables import APPLICANT_SCHEMA, table_path
 
 EPOCH = "_epoch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -57,6 +60,9 @@ def run_to_change_log(updates: DataFrame, output_dir: str, checkpoint_dir: str,
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(EPOCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(output_dir)
 
+    spark = updates.sparkSession
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
     query = (updates.writeStream.outputMode(output_mode)
              .foreachBatch(append_batch)
              .option("checkpointLocation", checkpoint_dir)
@@ -72,10 +78,7 @@ def latest_by_key(spark: SparkSession, output_dir: str, keys: Sequence[str],
     Rows of one key and batch are identical (a replayed batch), so any of them
     will do. Keys may be NULL; they compare null-safely through the grouping.
     """
-    try:
-        log = spark.read.parquet(output_dir)
-    except Exception:  # no batch has produced output yet
-        return spark.createDataFrame([], schema)
+    log = read_if_written(spark, output_dir, T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
     payload = F.struct(*[F.col(f.name) for f in schema.fields])
     return (log.groupBy(*keys).agg(F.max_by(payload, F.col(EPOCH)).alias("r"))
             .select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields]))
@@ -139,12 +142,9 @@ def ingest_lines_stream(spark: SparkSession, source: str, state_dir: str,
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        records = spark.read.parquet(records_dir).drop(EPOCH)
-        quarantine = spark.read.parquet(quarantine_dir).drop(EPOCH).dropDuplicates(
-            ["file_name", "line_no"])
-    except Exception:  # nothing has arrived yet
-        return (spark.createDataFrame([], APPLICANT_SCHEMA),
-                spark.createDataFrame([], LINE_SCHEMA))
-    return latest_per_student(records), quarantine
+    origin = LINE_SCHEMA.fields[:2]
+    records = read_if_written(spark, records_dir, T.StructType([*origin, *APPLICANT_SCHEMA.fields]))
+    quarantine = read_if_written(spark, quarantine_dir, LINE_SCHEMA)
+    return (latest_per_student(records.drop(EPOCH)),
+            quarantine.drop(EPOCH).dropDuplicates(["file_name", "line_no"]))
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+import os
 import math
 
 import pytest
@@ -152,3 +154,39 @@ def test_quantiles_and_reach_stay_within_bounds(market):
 def test_flat_miles_formula_constants():
     # One degree of latitude at the equator is 69.172 miles on this approximation.
     assert 69.172 * math.cos(0 / 57.3) == pytest.approx(69.172)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_reach_estimates_stay_near_the_exact_count(spark, data_root, folder):
+    apps = spark.read.parquet(os.path.join(data_root, folder, "applicants.parquet"))
+    codes = apps.select("student_id", F.explode(F.array(*[f"school_code_{k}" for k in range(1, 7)])).alias("school_code"))
+    exact = codes.where("school_code IS NOT NULL").groupBy("school_code").agg(F.count_distinct("student_id").alias("n"))
+    both = adm.school_applicant_reach(apps).join(exact, "school_code", "full").collect()
+    assert all(abs(r["approx_students"] - r["n"]) <= 0.05 * r["n"] for r in both)
+
+
+def _market(spark, lists):
+    """Students with made-up lists: (student_id, placement, [(school, program), ...])."""
+    from tests.edge_tables import APPLICANT_SCHEMA
+
+    rows = []
+    for student, placement, pairs in lists:
+        pairs = [*pairs, *[(None, "")] * (6 - len(pairs))]
+        rows.append((student, 300, 15, 1, *[c for c, _ in pairs], *[p for _, p in pairs], "North", placement))
+    return spark.createDataFrame(rows, APPLICANT_SCHEMA)
+
+
+def test_capacity_of_programs(spark):
+    apps = _market(spark, [(1, 1, [(101, "Arts")]), (1, 1, [(101, "Arts")]), (2, 1, [(101, "Arts")]),
+                           (3, 2, [(101, "Arts"), (102, "Arts")]), (4, 1, [(101, "")]), (5, 99, [(101, "Arts")])])
+    seats = spark.createDataFrame([(1, 101, "Arts", 1), (2, 101, "Arts", None), (3, 103, "Arts", 5), (4, 104, "Arts", None)],
+                                  "grant_id long, school_code long, program string, seats int")
+    got = {r["school_code"]: tuple(r)[2:] for r in adm.school_program_capacity(apps, seats).collect()}
+    assert got == {101: (1, 2, -1), 102: (None, 1, None), 103: (5, 0, 5), 104: (None, 0, None)}
+
+
+def test_schools_that_share_students(spark):
+    apps = _market(spark, [(1, 1, [(5, "a"), (3, "a"), (5, "b")]), (2, 1, [(3, "a"), (None, "x"), (5, "a"), (9, "a")]),
+                           (2, 1, [(3, "a"), (None, "x"), (5, "a"), (9, "a")]), (3, 1, [(7, "a")])])
+    got = sorted(tuple(r) for r in adm.school_head_to_head(apps).collect())
+    assert got == [(3, 5, 2, 1, 1), (3, 9, 1, 1, 0), (5, 9, 1, 1, 0)]

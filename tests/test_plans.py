@@ -64,3 +64,15 @@ def test_no_python_in_hot_paths(spark, apps, schools, data_root):
     for df in jobs:
         text = plan_text(df)
         assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_no_join_gathers_a_schools_students(spark, data_root):
+    from choicelab.plans import reports
+
+    text = plan_text(reports.admitted_beside_school_stats(spark, os.path.join(data_root, "sf0.001")))
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
+
+
+def test_duplicate_rows_are_found_by_hashing(apps):
+    text = plan_text(adm.duplicate_applicant_rows(apps))
+    assert "SortAggregate" not in text and "HashAggregate" in text

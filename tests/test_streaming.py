@@ -69,3 +69,20 @@ def test_ingest_stream_equals_batch(spark, data_root, scratch):
     assert _rows(typed) == _rows(latest_per_student(parsed.records))
     assert _rows(quarantine) == _rows(parsed.quarantine)
     assert typed.schema.names == APPLICANT_SCHEMA.names
+
+
+def test_a_read_error_is_not_taken_for_an_empty_result(spark, scratch):
+    assert inc.latest_by_key(spark, os.path.join(scratch, "none"), ["school_code"], inc.FIRST_CHOICE_SCHEMA).count() == 0
+    broken = os.path.join(scratch, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as out:
+        out.write("not a table")  # made up for the test
+    with pytest.raises(Exception, match="CANNOT_READ_FILE_FOOTER|not a Parquet file|FAILED_READ_FILE"):
+        inc.latest_by_key(spark, broken, ["school_code"], inc.FIRST_CHOICE_SCHEMA).count()
+
+
+def test_ingest_job_returns_a_stored_table(spark, data_root):
+    from choicelab.streaming.jobs import applicant_ingest_stream
+
+    typed = applicant_ingest_stream(spark, os.path.join(data_root, "sf0.001"))
+    assert typed.inputFiles() and typed.count() == spark.read.parquet(os.path.dirname(typed.inputFiles()[0])).count()

@@ -33,3 +33,26 @@ def test_study_resumes_after_a_stop(spark, data_root):
     again = study.run_study(spark, source, steps)
     assert calls == ["fail", "ok"] and again.count() == 2
     assert manifest.where(F.col("n_rows") > 0).count() == 2
+
+
+def test_changed_sources_are_computed_anew(spark, data_root, scratch):
+    for table in ("applicants", "school_directory", "districts"):
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{table}.parquet")).write.parquet(
+            os.path.join(scratch, f"{table}.parquet"))
+    calls = []
+
+    def counting(spark_, source_dir):
+        calls.append(source_dir)
+        return reports.canonical_school_rows(spark_, source_dir)
+
+    def dependent(spark_, source_dir, schools):
+        return schools.limit(3)
+
+    steps = [("canonical_schools", counting), ("few", dependent, "canonical_schools")]
+    assert [r["step"] for r in study.run_study(spark, scratch, steps).collect()] == ["canonical_schools", "few"]
+    study.run_study(spark, scratch, steps)
+    assert len(calls) == 1
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "districts.parquet")).write.mode("append").parquet(
+        os.path.join(scratch, "districts.parquet"))
+    study.run_study(spark, scratch, steps)
+    assert len(calls) == 2
