@@ -34,6 +34,7 @@ _LOOSE = [
     ("phone", re.compile(r"(?<![0-9+.])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ .-]?[0-9]{2,5}){2,4}(?![0-9])")),
     ("card", re.compile(r"(?<![0-9])[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){3}(?![0-9])")),
 ]
+_AT = re.compile(r"\(at\)|\[at\]", re.I)
 _CUES = {"email": re.compile(r"mail|contact|write|address", re.I), "ip": re.compile(r"\bip\b|host|server", re.I),
          "card": re.compile(r"card|visa|credit|pay", re.I), "phone": re.compile(r"phone|call|tel|mobile|fax", re.I)}
 
@@ -68,7 +69,7 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     """Personal data in a fixed format, as (start, kind, end)."""
     spans = [(a, 0, b) for a, b in _emails(text)] if "@" in text else []
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split(".")):
             spans.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d):
@@ -85,7 +86,7 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
     out = [(m.start(), 1, m.end()) for m in _IP.finditer(text)]
     out += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text)] if "+" in text else []
     for kind, pattern in _LOOSE:
-        if kind != "email" or "at" in text.lower():
+        if kind != "email" or _AT.search(text):
             out += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text)]
     return out
 

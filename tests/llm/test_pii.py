@@ -19,7 +19,7 @@ def base(text):
     for k, (kind, pattern) in enumerate(PATTERNS.items()):
         for m in re.finditer(pattern, text or ""):
             digits = re.sub("[^0-9]", "", m[0])
-            good = {"email": True, "ip": all(int(p) <= 255 for p in m[0].split(".")) if kind == "ip" else 0,
+            good = {"email": True, "ip": all(int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")) if kind == "ip" else 0,
                     "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
             if good:
                 spans.append((m.start(), k, m.end(), kind))
@@ -30,7 +30,7 @@ def base(text):
 TEXTS = [
     "\U0001f600 write a.b+c@mail.example.com. or x@y@z.example.org, not @home or me@here",
     "hosts 10.0.0.1 300.1.1.1 1.2.3.4.5.6.7.8 01.002.3.4", "card 4111 1111 1111 1111, 4111-1111-1111-1112",
-    "call +1 (555) 010-9999 or +49 30 1234567890123456 or +12", None, "", "9" * 4000 + " " + "a" * 50_000 + "@",
+    "call +1 (555) 010-9999 or +49 30 1234567890123456 or +12", None, "", "9" * 4000 + " " + "a" * 50_000 + "@", "0" * 5000 + "1.2.3.4 and write to jo (AT) example (dot) org",
     "4111111111111111+1 555 010 9999 5 a@b.c@d.e",
 ]
 
