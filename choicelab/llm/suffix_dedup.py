@@ -8,13 +8,16 @@ documents, and all are judged on the texts as given.
    the smallest hash is the window's anchor, so equal windows have equal
    anchors. Windows in a row with one anchor form a span.
 2. Equal spans. Spans are sorted by anchor and content. Neighbours that are
-   equal are repeated as a whole; an anchor that occurs once has no match.
+   equal are repeated as a whole; an anchor that occurs once has no match. Very
+   common anchors are dealt over ``PIECES`` pieces, which are put together from
+   one span of each content.
 3. Suffix arrays. What is left are the edges of matches: spans that share an
    anchor but differ. They are dealt over shards by their anchor. In each shard
    the suffixes are sorted by prefixes that double in length, and only groups
    that are not yet told apart are sorted again (Larsson-Sadakane). Suffixes
    that stay together up to ``LENGTH`` bytes are repeated strings. An anchor
-   with too many edges for one shard is split, and its shards meet in pairs.
+   with too many edges for one shard is split; its shards then hand on one window
+   of each content, and equal ones meet by their hash.
 """
 
 from __future__ import annotations
@@ -32,6 +35,11 @@ from choicelab.session import fresh_dir, write_table
 LENGTH = 200
 ANCHOR = 100
 SHARD_BYTES = 2_000_000
+# An anchor with more than one span in COMMON is dealt over PIECES pieces. Such anchors are looked
+# for in a sample of the texts; which of them are found changes the balance, never the result.
+COMMON = 1000
+PIECES = 64
+SAMPLE = 0.02
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = np.uint64(20)
@@ -131,21 +139,37 @@ def _set_ranks(ranks: np.ndarray, order: np.ndarray, keys: np.ndarray, old: np.n
 
 
 def _match_edges(rows: pd.DataFrame) -> pd.DataFrame:
-    """Repeated stretches of the spans of one shard."""
+    """Repeated stretches of the spans of one shard (``key`` 0).
+
+    The shard of a split anchor also returns one window of each content under
+    its hash; ``alone`` says that the shard has no second one, so that a match
+    elsewhere decides.
+    """
     rows = rows.reset_index(drop=True)
-    data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
+    joined = b"".join(rows["bytes"])
     begins = np.concatenate(([0], np.cumsum(rows["bytes"].str.len().to_numpy())[:-1])).astype(np.int64)
-    counts = rows["n"].to_numpy()
+    counts, known = rows["n"].to_numpy(), rows["known"].to_numpy(bool)
     row = np.repeat(np.arange(len(rows)), counts)
     inner = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    ranks = same_prefixes(data)[begins[row] + inner]
-    hit = (np.bincount(ranks)[ranks] > 1) & ~rows["known"].to_numpy()[row]
-    row, at = row[hit], (rows["first"].to_numpy()[row] + inner)[hit]
-    cut = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)))) if len(row) else []
-    last = np.append(cut[1:], len(row)) - 1 if len(row) else []
-    return pd.DataFrame({"id": rows["id"].array[row[cut]] if len(row) else [],
-                         "hash": rows["hash"].array[row[cut]] if len(row) else [],
-                         "start": at[cut] if len(row) else [], "end": at[last] + LENGTH if len(row) else []})
+    places, at = begins[row] + inner, rows["first"].to_numpy()[row] + inner
+    ranks = same_prefixes(np.frombuffer(joined, np.uint8))[places]
+
+    def found(row: np.ndarray, start: np.ndarray, end: np.ndarray, key, alone) -> pd.DataFrame:
+        return pd.DataFrame({"id": rows["id"].array[row], "hash": rows["hash"].array[row], "start": start,
+                             "end": end, "key": key, "alone": alone})
+
+    hit = np.flatnonzero((np.bincount(ranks)[ranks] > 1) & ~known[row])
+    is_first = np.ones(len(hit), bool)
+    is_first[1:] = (np.diff(row[hit]) != 0) | (np.diff(at[hit]) != 1)
+    firsts, lasts = hit[is_first], hit[np.roll(is_first, -1)]
+    stretches = found(row[firsts], at[firsts], at[lasts] + LENGTH, 0, False)
+    if rows["parts"].iloc[0] == 1:
+        return stretches
+    _, one, sizes = np.unique(ranks, return_index=True, return_counts=True)
+    keys = [xxhash.xxh3_64_intdigest(joined[k:k + LENGTH]) | 1 for k in places[one].tolist()]
+    windows = found(row[one], at[one], at[one] + LENGTH, np.array(keys, np.uint64).view(np.int64),
+                    (sizes == 1) & ~known[row[one]])
+    return pd.concat([stretches, windows])
 
 
 def _span_bytes(text: Column, spans: Column) -> Column:
@@ -160,25 +184,49 @@ def _span_bytes(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
+def _compare_spans(texts: DataFrame) -> DataFrame:
+    """Spans that share their anchor with others: id, hash, first, n, anchor, known and edge.
+
+    ``known`` spans are repeated as a whole. Of equal spans, one is an ``edge``
+    and stands for all where different spans are compared.
+    """
+    spark = texts.sparkSession
+    found = f"id {texts.schema['id'].dataType.simpleString()}, hash int, first int, n int, place int, anchor long, span long"
+    sample = write_table(texts.sample(SAMPLE, seed=1).mapInPandas(_find_spans, found).groupBy("anchor").count(),
+                         fresh_dir(spark, "suffix_dedup"))
+    least = max(1, (sample.agg(F.sum("count")).first()[0] or 0) / COMMON)
+    common = [r["anchor"] for r in sample.filter(F.col("count") > least).collect()]  # fewer than COMMON
+
+    piece = F.when(F.col("anchor").isin(common), F.pmod(F.xxhash64("id", "hash", "first"), F.lit(PIECES))).otherwise(-1)
+    spans = texts.mapInPandas(_find_spans, found).withColumn("piece", piece)
+    order = Window.partitionBy("anchor", "piece").orderBy("place", "span")
+    this = F.struct("place", "span")
+    before, after = F.col("before"), F.col("after")
+    like_before, like_after = before.eqNullSafe(this), after.eqNullSafe(this)
+    is_edge = (before.isNotNull() & ~like_before) | (after.isNotNull() & ~like_after)
+    is_dealt = F.col("piece") >= 0
+    marked = (spans.select("*", F.lag(this).over(order).alias("before"), F.lead(this).over(order).alias("after"))
+              .filter(is_dealt | before.isNotNull() | after.isNotNull())
+              .select("id", "hash", "first", "n", "anchor", (like_before | like_after).alias("known"),
+                      F.when(is_dealt, ~like_before).otherwise(is_edge).alias("edge"),
+                      F.when(is_dealt, this).alias("content")))
+    marked = write_table(marked, fresh_dir(spark, "suffix_dedup"))
+
+    # The first span of each content in each piece: at most PIECES of them meet here.
+    row = F.struct("id", "hash", "first", "n", "known")
+    met = (marked.filter("edge AND content IS NOT NULL").groupBy("anchor", "content")
+           .agg(F.collect_list(row).alias("rows")).select("anchor", F.size("rows").alias("pieces"), F.posexplode("rows")))
+    columns = ["id", "hash", "first", "n", "anchor", "known", "edge"]
+    return marked.filter("NOT edge OR content IS NULL").select(columns).unionByName(met.select(
+        "col.id", "col.hash", "col.first", "col.n", "anchor", (F.col("col.known") | (F.col("pieces") > 1)).alias("known"),
+        (F.col("pos") == 0).alias("edge")))
+
+
 def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All repeated strings as (id, hash, stretches); ``hash`` is that of the text."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("hash"), F.col(text_col).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    spans = texts.filter(F.octet_length("text") >= LENGTH).mapInPandas(
-        _find_spans, f"id {id_type}, hash int, first int, n int, place int, anchor long, span long")
-
-    sorted_spans = Window.partitionBy("anchor").orderBy("place", "span")
-    this = F.struct("place", "span")
-    before, after = F.lag(this).over(sorted_spans), F.lead(this).over(sorted_spans)
-    compared = spans.select("*", before.alias("before"), after.alias("after")).filter(
-        "before IS NOT NULL OR after IS NOT NULL")
-    like_before, like_after = F.col("before").eqNullSafe(this), F.col("after").eqNullSafe(this)
-    # Of equal spans, one that has a different neighbour stands for all in the shards.
-    is_edge = (F.col("before").isNotNull() & ~like_before) | (F.col("after").isNotNull() & ~like_after)
-    marked = write_table(compared.select("id", "hash", "first", "n", "anchor", (like_before | like_after).alias("known"),
-                                         is_edge.alias("edge")), fresh_dir(spark, "suffix_dedup"))
-
+    marked = _compare_spans(texts.filter(F.octet_length("text") >= LENGTH))
     whole = marked.filter("known").select("id", "hash", F.col("first").alias("start"),
                                           (F.col("first") + F.col("n") - 1 + LENGTH).alias("end"))
     wanted = marked.filter("edge").groupBy("id", "hash").agg(
@@ -192,16 +240,21 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     size = F.sum(F.octet_length("bytes"))
     shards = 1 + int((edges.agg(size).first()[0] or 0) // SHARD_BYTES)
-    large = edges.groupBy("anchor").agg(F.ceil(size / SHARD_BYTES).cast("int").alias("parts")).filter("parts > 1")
+    large = write_table(edges.groupBy("anchor").agg(F.ceil(size / SHARD_BYTES).cast("int").alias("parts"))
+                        .filter("parts > 1"), fresh_dir(spark, "suffix_dedup"))
     dealt = edges.join(large, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    part = F.pmod(F.xxhash64("id", "first"), F.col("parts")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                        lambda k: F.struct(F.least(part, k).alias("a"), F.greatest(part, k).alias("b")))
-    found = (dealt.select("id", "hash", "first", "n", "known", "bytes", "anchor", "parts", F.explode(pairs).alias("pair"))
-             .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"), F.when(F.col("parts") > 1, F.col("anchor")).alias("split"),
-                      "pair.a", "pair.b")
-             .applyInPandas(lambda rows: _match_edges(rows), f"id {id_type}, hash int, start int, end int"))
-    return whole.unionAll(found).groupBy("id", "hash").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+    found = write_table(
+        dealt.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"), F.when(F.col("parts") > 1, F.col("anchor")).alias("split"),
+                      F.pmod(F.xxhash64("id", "first"), F.col("parts")).alias("part"))
+        .applyInPandas(lambda rows: _match_edges(rows),
+                       f"id {texts.schema['id'].dataType.simpleString()}, hash int, start int, end int, key long, alone boolean"),
+        fresh_dir(spark, "suffix_dedup"))
+    # Every shard of an anchor has one window of a content, so these lists are as short as it has shards.
+    across = (found.filter("key <> 0").groupBy("key")
+              .agg(F.count("*").alias("shards"), F.collect_list(F.when(F.col("alone"), F.struct("id", "hash", "start", "end")))
+                   .alias("windows")).filter("shards > 1").select(F.explode("windows").alias("w")).select("w.*"))
+    stretches = whole.unionAll(found.filter("key = 0").select("id", "hash", "start", "end")).unionAll(across)
+    return stretches.groupBy("id", "hash").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
 
 
 def kept_bytes(data: bytes, stretches: list[tuple[int, int]]) -> tuple[bytes, int]:

@@ -52,6 +52,15 @@ def test_split_anchor_gives_the_same_result(documents, monkeypatch):
     assert got(removal_report(documents(rows))) == brute(rows)
 
 
+def test_common_anchors_in_pieces_give_the_same_result(documents, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SAMPLE", 1.0)
+    monkeypatch.setattr(suffix_dedup, "PIECES", 3)
+    rows = edge_rows() + [(20 + i, some_text(1, 900)[:850 + i % 3]) for i in range(12)]
+    assert got(removal_report(documents(rows))) == brute(rows)
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 3000)
+    assert got(removal_report(documents(rows))) == brute(rows)
+
+
 def test_ranks_tell_prefixes_apart():
     data = (some_text(7, 500) * 2 + "a" * 300 + some_text(8, 400)).encode()
     ranks = same_prefixes(np.frombuffer(data, np.uint8), 50)
