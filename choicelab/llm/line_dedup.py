@@ -132,13 +132,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     marked = docs.select(key.alias("doc"), _marks(F.col(text_col)).alias("m")).select("doc", "m.*")
-    marked = write_table(marked, fresh_dir(spark, "line_dedup"))
-    lines = marked.select("doc", "lines", "upto").dropDuplicates(["doc"])
+    # Written tables, unlike aggregates, let adaptive execution split what many documents repeat.
+    marked = write_table(marked.dropDuplicates(["doc"]), fresh_dir(spark, "line_dedup"))
+    lines = marked.select("doc", "lines", "upto")
 
     spots = marked.select("doc", F.explode(F.arrays_zip("keys", "places")).alias("s")).select(
         F.col("s.keys").alias("key"), F.struct("doc", F.col("s.places").alias("line")).alias("place"))
     first = spots.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter(
         "first <> last").select("key", "first")
+    first = write_table(first, fresh_dir(spark, "line_dedup"))
     hits = (spots.join(first, "key").filter("place <> first")
             .groupBy(F.col("place.doc").alias("doc"), F.col("first.doc").alias("other"))
             .agg(F.collect_set(F.struct(F.col("place.line").alias("at"), F.col("first.line").alias("there")))
@@ -151,7 +153,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     joined = docs.select(F.struct(*kept).alias("row"), key.alias("own_doc")).join(
-        runs, F.col("own_doc") == F.col("cut_doc"), "left")
+        runs.hint("merge"), F.col("own_doc") == F.col("cut_doc"), "left")
     cut = joined.select("row", _cut(f"row.{text_col}", "runs").alias("cut"))
     return cut.select(*[F.col("cut.text").alias(c) if c == text_col else F.col(f"row.{c}") for c in kept],
                       "cut.n_lines", "cut.n_removed")
