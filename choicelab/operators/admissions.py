@@ -28,7 +28,7 @@ from choicelab.functions.columns import (
     non_blank, program_group, school_group)
 from choicelab.operators.choices import (
     LIST_COLS, admitted_choice, admitted_students, distinct_students, first_school,
-    first_school_entry, n_listed, placed_entry, ranked_choices, slot_entries)
+    first_school_entry, is_complete, n_listed, placed_entry, ranked_choices, slot_entries)
 from choicelab.operators.directory import (
     canonical_schools, district_points, school_district_pairs)
 from choicelab.operators.tables import combine_rows, kth_largest
@@ -240,6 +240,51 @@ def program_demand(applicants: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("slot") == F.col("placement"), F.lit(1))).alias("n_admitted")))
 
 
+def choice_outcomes(applicants: DataFrame) -> DataFrame:
+    """Complete choices that admitted or refused their student, one row each.
+
+    A choice refused its student when they were placed nowhere, or at a later
+    slot with another school or program. Columns: ``student_id, score, slot,
+    school_code, program, admitted``.
+    """
+    placed, p = placed_entry("slot"), F.col("placement")
+    students = distinct_students(applicants, ["score", "placement"] + LIST_COLS).select(
+        "student_id", "score", (p.isNull() | (p == 99)).alias("unplaced"),
+        F.when(is_complete(placed), placed).alias("own"), F.inline(F.filter(slot_entries(), is_complete)))
+    own = F.col("own")
+    is_own = own.isNotNull() & (F.col("slot") == own["slot"])
+    other = (F.col("school_code") != own["school_code"]) | (F.col("program") != own["program"])
+    refused = F.col("unplaced") | (own.isNotNull() & (F.col("slot") < own["slot"]) & other)
+    return students.filter(is_own | refused).select(
+        "student_id", "score", "slot", "school_code", "program", is_own.alias("admitted"))
+
+
+def placement_consistency(outcomes: DataFrame, program_seats: DataFrame) -> DataFrame:
+    """Admitted students who scored below a student refused the same program in the same slot.
+
+    ``outcomes`` comes from :func:`choice_outcomes`; as it is read three times,
+    pass a stored table. ``n_refused_above`` counts the refused students with a
+    higher score and ``top_refused_score`` is the best of them. ``free_seats``
+    are the program's seats less everyone admitted to it, NULL when no seats
+    are reported. Missing scores never compare.
+
+    Students are not compared with each other: refusals are counted per score,
+    and a running total over the scores of a program answers for all students.
+    """
+    pair = ["school_code", "program"]
+    taken = outcomes.filter("admitted").groupBy(pair).agg(F.count("*").alias("taken"))
+    free = program_seats.groupBy(pair).agg(F.sum("seats").alias("seats")).join(taken, pair, "left").select(
+        *pair, (F.col("seats") - F.coalesce("taken", F.lit(0))).alias("free_seats"))
+    level = [*pair, "slot", "score"]
+    above = Window.partitionBy(*pair, "slot").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = (outcomes.filter("score IS NOT NULL").groupBy(level).agg(F.count_if(~F.col("admitted")).alias("refused"))
+              .select(*level, F.sum("refused").over(above).alias("n_refused_above"),
+                      F.max(F.when(F.col("refused") > 0, F.col("score"))).over(above).alias("top_refused_score"))
+              .filter("n_refused_above > 0").join(free, pair, "left"))
+    return outcomes.filter("admitted").join(levels, level).select(
+        "student_id", *level, "n_refused_above", "top_refused_score", "free_seats")
+
+
 def school_program_capacity(applicants: DataFrame, program_seats: DataFrame) -> DataFrame:
     """Seats granted to each program of each school against the students admitted to it.
 

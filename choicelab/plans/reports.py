@@ -151,6 +151,12 @@ def program_capacity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return adm.school_program_capacity(_app(spark, source_dir), tables.program_seats(spark, source_dir))
 
 
+def placement_consistency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admitted students who scored below a student refused the same program in the same slot."""
+    outcomes = write_table(adm.choice_outcomes(_app(spark, source_dir)), fresh_dir(spark, "placement_consistency"))
+    return adm.placement_consistency(outcomes, tables.program_seats(spark, source_dir))
+
+
 def school_rivalry_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schools that compete for the same students, and which of two those students rank higher."""
     return adm.school_head_to_head(_app(spark, source_dir))
@@ -531,6 +537,23 @@ FROM admitted a LEFT JOIN canon k ON k.school_code = a.school_code
 GROUP BY a.home_district, k.school_district
 """
 
+PLACEMENT_CONSISTENCY_SQL = STUDENT_SLOTS_SQL + """
+, complete AS (SELECT * FROM slots WHERE school_code IS NOT NULL AND program <> ''),
+own AS (SELECT * FROM complete WHERE slot = placement),
+refused AS (
+  SELECT c.* FROM complete c LEFT JOIN own o ON o.student_id = c.student_id
+  WHERE c.placement IS NULL OR c.placement = 99
+     OR (o.slot > c.slot AND (o.school_code <> c.school_code OR o.program <> c.program))),
+taken AS (SELECT school_code, program, count(*) AS n FROM own GROUP BY ALL),
+granted AS (SELECT school_code, program, sum(seats) AS n FROM program_seats GROUP BY ALL)
+SELECT o.student_id, o.school_code, o.program, o.slot, o.score, count(*) AS n_refused_above,
+       max(r.score) AS top_refused_score, CAST(any_value(g.n - t.n) AS BIGINT) AS free_seats
+FROM own o
+JOIN refused r ON r.school_code = o.school_code AND r.program = o.program AND r.slot = o.slot AND r.score > o.score
+JOIN taken t ON t.school_code = o.school_code AND t.program = o.program
+LEFT JOIN granted g ON g.school_code = o.school_code AND g.program = o.program
+GROUP BY o.student_id, o.school_code, o.program, o.slot, o.score"""
+
 RANKED_CHOICES_LONG_SQL = STUDENT_SLOTS_SQL + """
 SELECT student_id, score, home_district, placement, slot, school_code, program FROM slots
 """

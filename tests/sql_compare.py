@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ["applicants", "applicant_files", "school_directory", "districts", "choice_coefs"]
+TABLES = ["applicants", "applicant_files", "school_directory", "districts", "choice_coefs", "program_seats"]
 
 
 def duck(sf_dir):

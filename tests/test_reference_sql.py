@@ -38,6 +38,7 @@ PAIRS = {
     "admitted_distance_stats": (reports.admitted_distance_report, reports.ADMITTED_DISTANCE_STATS_SQL),
     "distance_by_slot": (reports.distance_by_rank_report, reports.DISTANCE_BY_SLOT_SQL),
     "duplicate_applicant_rows": (reports.duplicate_row_report, reports.DUPLICATE_APPLICANT_ROWS_SQL),
+    "placement_consistency": (reports.placement_consistency_report, reports.PLACEMENT_CONSISTENCY_SQL),
     "program_demand": (reports.program_demand_report, reports.PROGRAM_DEMAND_SQL),
     "placement_by_score_band": (reports.score_band_report, reports.PLACEMENT_BY_SCORE_BAND_SQL),
     "district_school_flows": (reports.district_flow_report, reports.DISTRICT_SCHOOL_FLOWS_SQL),
