@@ -28,7 +28,7 @@ from choicelab.functions.columns import (
     non_blank, program_group, school_group)
 from choicelab.operators.choices import (
     LIST_COLS, admitted_choice, admitted_students, distinct_students, first_school,
-    first_school_entry, is_complete, n_listed, placed_entry, ranked_choices, slot_entries)
+    first_school_entry, is_complete, is_school, n_listed, placed_entry, ranked_choices, slot_entries)
 from choicelab.operators.directory import (
     canonical_schools, district_points, school_district_pairs)
 from choicelab.operators.tables import combine_rows, kth_largest
@@ -55,6 +55,19 @@ def school_stats(applicants: DataFrame, nulls: str = "propagate") -> DataFrame:
     return school_stats_from(admitted_students(applicants), nulls)
 
 
+def school_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Size, cutoff and quality of every school in two states of the applicant table.
+
+    A school that admits nobody in one state has size 0 and no cutoff or quality there.
+    """
+    def state(applicants: DataFrame, name: str) -> DataFrame:
+        return school_stats(applicants).withColumnsRenamed(
+            {c: f"{c}_{name}" for c in ("size", "cutoff", "quality")})
+
+    return (state(before, "before").join(state(after, "after"), "school_code", "full")
+            .fillna(0, ["size_before", "size_after"]))
+
+
 def school_stats_summary(applicants: DataFrame) -> DataFrame:
     """Lowest cutoff and unweighted mean quality over schools, under both NULL rules."""
     per_school = (admitted_students(applicants).groupBy("school_code")
@@ -525,6 +538,14 @@ def collapse_choices(applicants: DataFrame) -> DataFrame:
                        choice_alt(F.col("school_code"), F.col("program")).alias("alt"))
 
 
+def ranked_alternatives(applicants: DataFrame) -> DataFrame:
+    """Every alternative a student listed, once, at the ``place`` of its first slot."""
+    alts = F.array_distinct(F.transform(F.filter(slot_entries(), is_school),
+                                        lambda e: choice_alt(e["school_code"], e["program"])))
+    students = distinct_students(applicants.select("student_id", "home_district", alts.alias("alts")))
+    return students.select("student_id", "home_district", F.posexplode("alts").alias("place", "alt"))
+
+
 def collapsed_admitted(applicants: DataFrame) -> DataFrame:
     """Admitted students (placement counted among entries naming a school) with their ``alt``."""
     adm = admitted_choice(applicants, "has_school")

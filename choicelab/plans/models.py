@@ -24,6 +24,7 @@ from choicelab.operators import admissions as adm
 from choicelab.operators import conditional as cl
 from choicelab.operators import multinomial as mnl
 from choicelab.operators.choices import distinct_students
+from choicelab.operators.rank_ordered import fit_rank_ordered
 from choicelab.operators.tables import exclude_matching, expand_choice_sets
 from choicelab.plans.reports import STUDENT_SLOTS_SQL
 from choicelab.session import fresh_dir, write_table
@@ -245,6 +246,40 @@ def clogit_quality_distance_fit(spark: SparkSession, source_dir: str) -> DataFra
         "term string, estimate double, std_error double, n_students bigint, n_alts bigint, neg_log_likelihood double")
 
 
+def rank_ordered_logit_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How quality and distance drive choice, from every student's whole ranked list.
+
+    Alternatives are those with a known quality and a school with coordinates;
+    their distance is that to the nearest school of the group. Students whose
+    home district has no coordinates are left out. Students of one district
+    choose from the same set.
+    """
+    apps = tables.applicants(spark, source_dir)
+    schools, districts = tables.school_directory(spark, source_dir), tables.districts(spark, source_dir)
+    alts = adm.collapsed_choice_stats(apps).where(F.col("quality").isNotNull()).select("alt", "quality")
+    pairs = expand_choice_sets(districts.select(F.col("district").alias("home_district"), F.lit("").alias("own"))
+                               .distinct(), alts, chooser_alt="own")
+    sets = write_table(
+        adm.group_distances(districts, schools, pairs.select(
+            "home_district", F.col("_alt").alias("alt"), "quality", F.substring("_alt", 1, 3).alias("school_group")))
+        .where(F.col("miles").isNotNull()).select("home_district", "alt", "quality", "miles"),
+        fresh_dir(spark, "district_choice_sets"))
+    lists = write_table(
+        adm.ranked_alternatives(apps).join(sets, ["home_district", "alt"]).groupBy("student_id", "home_district")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "quality", "miles"))).alias("ranked")),
+        fresh_dir(spark, "ranked_lists"))
+    fit = fit_rank_ordered(sets, lists, "home_district", ["quality", "miles"])
+    total = lists.agg(F.count(F.lit(1)).alias("students"),
+                      F.coalesce(F.sum(F.size("ranked")), F.lit(0)).alias("choices")).first()
+    _write_fit_report(spark, "rank_ordered_report", {"converged": fit.converged, "iterations": fit.iterations})
+    errors = np.sqrt(np.diag(np.linalg.pinv(fit.terms.information)))
+    return spark.createDataFrame(
+        [(term, float(b), float(e), total["students"], total["choices"], -fit.terms.value)
+         for term, b, e in zip(("quality", "distance"), fit.point, errors)],
+        "term string, estimate double, std_error double, n_students bigint, n_choices bigint, "
+        "neg_log_likelihood double")
+
+
 def clogit_neg_log_likelihood_given(spark: SparkSession, source_dir: str) -> DataFrame:
     sample, alts, gamma = _given_alternatives(spark, source_dir)
     return cl.clogit_neg_log_likelihood(sample, cl.clogit_probabilities(alts, gamma))
