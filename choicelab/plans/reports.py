@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from choicelab.operators import admissions as adm
-from choicelab.operators import choices, directory
+from choicelab.operators import choices, directory, placement
 from choicelab.session import fresh_dir, write_table
 from choicelab.sources import tables
 
@@ -157,6 +157,11 @@ def placement_consistency_report(spark: SparkSession, source_dir: str) -> DataFr
     return adm.placement_consistency(outcomes, tables.program_seats(spark, source_dir))
 
 
+def placement_rerun_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every student placed anew by score and seats, beside the placement on record."""
+    return placement.place_students(_app(spark, source_dir), tables.program_seats(spark, source_dir))
+
+
 def school_rivalry_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schools that compete for the same students, and which of two those students rank higher."""
     return adm.school_head_to_head(_app(spark, source_dir))
