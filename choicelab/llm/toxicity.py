@@ -32,28 +32,23 @@ _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B
 
 
 class _Hashes(dict):
-    """Hash of each word or stem, kept for the words seen last."""
-
-    def __init__(self, letters: int | None = None):
-        super().__init__()
-        self.letters = letters
+    """Hash of each word or stem, kept for the words seen last; few enough to leave tasks their memory."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
-        value = xxhash.xxh64_intdigest(word[:self.letters].encode("utf-8", "surrogatepass"))
-        self[word] = value
+        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
         return value
 
 
-_HASHES, _STEMS = _Hashes(), _Hashes(STEM)
+_HASHES, _STEMS = _Hashes(), _Hashes()
 
 
 def features(text: str | None) -> np.ndarray:
     """Slots of all features of a text; 0 is always among them and serves as the intercept."""
     words = _WORD.findall((text or "").lower())
     h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    stems = np.fromiter(map(_STEMS.__getitem__, words), np.uint64, len(words))
+    stems = np.fromiter([_STEMS[w[:STEM]] for w in words], np.uint64, len(words))
     parts = [h * _MIX[0], (stems + _MIX[1]) * _MIX[2],
              h[:-1] * _MIX[1] + h[1:] * _MIX[2], h[:-2] * _MIX[2] + h[2:] * _MIX[1]]
     slots = np.concatenate(parts) >> np.uint64(64 - BITS)
