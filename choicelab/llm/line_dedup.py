@@ -1,12 +1,10 @@
 """Delete runs of lines that an earlier document, or the same one, already has.
 
-Every stretch of lines with at least ``STRETCH`` words has a hash. Among the
-stretches that begin within ``STRETCH`` words of each other, the one with the
-smallest hash is a fingerprint of the document (winnowing), so any two places
-that share ``MIN_WORDS`` words or more in whole lines also share a fingerprint.
-Later places of a fingerprint are compared with its first one, the match is
-extended line by line both ways, and runs of at least ``MIN_WORDS`` words are
-deleted where they stand later.
+A run counts from ``MIN_WORDS`` words on. Each line begins and ends one
+shortest stretch of lines with so many words, and every line of a longer run
+lies in one of these stretches inside the run. So a line stands in a repeated
+run exactly if one of its stretches stands earlier as well, and equal hashes of
+stretches are all that has to be looked for.
 """
 
 from __future__ import annotations
@@ -19,88 +17,49 @@ from pyspark.sql import functions as F
 
 from choicelab.session import fresh_dir, write_table
 
-STRETCH = 20
-MIN_WORDS = 2 * STRETCH
+MIN_WORDS = 40
 
-_MIX = 0x9E3779B97F4A7C15
-_ALL = (1 << 64) - 1
+_MIX = 0x9E3779B97F4A7C15F39CC0605CEDC835
+_ALL = (1 << 128) - 1
 
 
 def split_lines(text: str | None) -> list[str]:
     return (text or "").split("\n")
 
 
-def line_marks(text: str | None) -> tuple[np.ndarray, list[int], list[int], list[int]]:
-    """Line hashes, words up to each line, and the places and hashes of the fingerprints."""
-    lines = [line.strip() for line in split_lines(text)]
-    hashes = [xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines]
-    upto = [0]
-    for line in lines:
+def line_stretches(text: str | None) -> list[tuple[int, int, bytes]]:
+    """Start, end and hash of the shortest stretches with enough words from each line on and up to each line."""
+    upto, power, sums = [0], [1], [0]
+    for line in split_lines(text):
+        line = line.strip()
+        h = xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass"))
         upto.append(upto[-1] + len(line.split()))
-    # Hash of each stretch: from a line up to where STRETCH words are reached.
-    power, sums = [1], [0]
-    for h in hashes:
         sums.append((sums[-1] * _MIX + h) & _ALL)
         power.append(power[-1] * _MIX & _ALL)
-    stretches, end = [], 0
-    for start in range(len(lines)):
-        while end < len(lines) and upto[end] - upto[start] < STRETCH:
-            end += 1
-        if upto[end] - upto[start] < STRETCH:
+    if upto[-1] < MIN_WORDS:
+        return []
+    places, start, last = set(), 0, len(upto) - 1
+    for end in range(1, last + 1):
+        if upto[end] >= MIN_WORDS:
+            while upto[end] - upto[start + 1] >= MIN_WORDS:
+                start += 1
+            places.add((start, end))
+    end = 0
+    for start in range(last):
+        if upto[last] - upto[start] < MIN_WORDS:
             break
-        stretches.append((sums[end] - sums[start] * power[end - start]) & _ALL)
-    chosen, best, end = [], [], 0
-    for start in range(len(stretches)):  # best: places of rising hashes within reach
-        if best and best[0] < start:
-            best.pop(0)
-        while end < len(stretches) and upto[end] - upto[start] <= STRETCH:
-            while best and stretches[best[-1]] > stretches[end]:
-                best.pop()
-            best.append(end)
+        while upto[end] - upto[start] < MIN_WORDS:
             end += 1
-        if not chosen or chosen[-1] != best[0]:
-            chosen.append(best[0])
-    signed = np.array(hashes, np.uint64).view(np.int64)
-    keys = np.array([stretches[k] for k in chosen], np.uint64).view(np.int64)
-    return signed, upto, chosen, keys
-
-
-def repeated_runs(own: np.ndarray, upto: np.ndarray, other: np.ndarray,
-                  hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Extend each hit (line here, line there) both ways; runs of enough words as (start, end)."""
-    runs: list[tuple[int, int]] = []
-    reached: dict[int, int] = {}  # by the distance of the two places: end of the last run
-    for at, there in sorted(hits):
-        if reached.get(at - there, -1) > at:
-            continue
-        a, b = at, there
-        while a and b and own[a - 1] == other[b - 1]:
-            a, b = a - 1, b - 1
-        end, b = at, there
-        while end < len(own) and b < len(other) and own[end] == other[b]:
-            end, b = end + 1, b + 1
-        reached[at - there] = end
-        if upto[end] - upto[a] >= MIN_WORDS:
-            runs.append((a, end))
-    return runs
-
-
-def _marks(text: Column) -> Column:
-    @F.pandas_udf("lines array<long>, upto array<int>, places array<int>, keys array<long>")
-    def marks(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([line_marks(t) for t in texts], columns=["lines", "upto", "places", "keys"])
-
-    return marks(text)
-
-
-def _runs(*columns: str) -> Column:
-    """Repeated runs from a document's lines and word counts, the other one's lines, and their hits."""
-    @F.pandas_udf("array<struct<start:int,end:int>>")
-    def runs(own: pd.Series, upto: pd.Series, other: pd.Series, hits: pd.Series) -> pd.Series:
-        return pd.Series([repeated_runs(a, u, b, [(h["at"], h["there"]) for h in hs]) for a, u, b, hs in
-                          zip(own, upto, other, hits, strict=True)])
-
-    return runs(*columns)
+        places.add((start, end))
+    return [(a, b, ((sums[b] - sums[a] * power[b - a]) & _ALL).to_bytes(16, "big")) for a, b in sorted(places)]
+
+
+def _stretches(text: Column) -> Column:
+    @F.pandas_udf("array<struct<start:int,end:int,key:binary>>")
+    def stretches(texts: pd.Series) -> pd.Series:
+        return pd.Series([line_stretches(t) for t in texts])
+
+    return stretches(text)
 
 
 def _cut(text: str, runs: str) -> Column:
@@ -131,24 +90,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
-    marked = docs.select(key.alias("doc"), _marks(F.col(text_col)).alias("m")).select("doc", "m.*")
+    marked = docs.select(key.alias("doc"), _stretches(F.col(text_col)).alias("stretches"))
     # Written tables, unlike aggregates, let adaptive execution split what many documents repeat.
     marked = write_table(marked.dropDuplicates(["doc"]), fresh_dir(spark, "line_dedup"))
-    lines = marked.select("doc", "lines", "upto")
 
-    spots = marked.select("doc", F.explode(F.arrays_zip("keys", "places")).alias("s")).select(
-        F.col("s.keys").alias("key"), F.struct("doc", F.col("s.places").alias("line")).alias("place"))
-    first = spots.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter(
-        "first <> last").select("key", "first")
+    spots = marked.select("doc", F.explode("stretches").alias("s")).select(
+        "s.key", F.struct("doc", "s.start", "s.end").alias("place"))
+    first = spots.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter(
+        "n > 1").select("key", "first")
     first = write_table(first, fresh_dir(spark, "line_dedup"))
-    hits = (spots.join(first, "key").filter("place <> first")
-            .groupBy(F.col("place.doc").alias("doc"), F.col("first.doc").alias("other"))
-            .agg(F.collect_set(F.struct(F.col("place.line").alias("at"), F.col("first.line").alias("there")))
-                 .alias("hits")))
-    there = lines.select(F.col("doc").alias("other"), F.col("lines").alias("other_lines"))
-    runs = (hits.join(there, "other").join(lines, "doc")
-            .select("doc", _runs("lines", "upto", "other_lines", "hits").alias("runs"))
-            .groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs")).filter(F.size("runs") > 0))
+    runs = (spots.join(first, "key").filter("place <> first")
+            .groupBy("place.doc").agg(F.collect_list(F.struct("place.start", "place.end")).alias("runs")))
     runs = write_table(runs, fresh_dir(spark, "line_dedup")).select(F.col("doc").alias("cut_doc"), "runs")
 
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]

@@ -1,4 +1,5 @@
 import os
+import random
 
 from choicelab.llm.line_dedup import MIN_WORDS, drop_repeated_lines
 
@@ -23,6 +24,31 @@ def test_later_runs_go_and_short_ones_stay(documents):
     assert got == want
 
 
+def test_short_earlier_places_do_not_hide_a_longer_passage(documents):
+    one, two = line("one", 26), line("two", 26)
+    rows = [(1, "\n".join([one, "between", two])), (2, "\n".join(["a", one, two])), (3, "\n".join(["b", one, two, "c"]))]
+    assert texts(drop_repeated_lines(documents(rows))) == dict(rows) | {3: "b\nc"}
+
+
+def test_every_repeated_run_goes_and_nothing_else(documents):
+    pick = random.Random(5)
+    pool = [line(f"w{k}", n) for k, n in enumerate([0, 1, 3, 9, 14, 22, 39, 41])]
+    rows = [(i, "\n".join(pick.choices(pool, k=pick.randrange(1, 9)))) for i in range(60)]
+    seen, want = set(), {}
+    for i, text in rows:
+        lines = text.split("\n")
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if len(" ".join(run).split()) >= MIN_WORDS:
+                    gone |= set(range(a, b)) if run in seen else set()
+                    seen.add(run)
+        want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    assert want != dict(rows)
+    assert texts(drop_repeated_lines(documents(rows))) == want
+
+
 def test_repeated_rows_and_clashing_columns(documents):
     rows = [(1, "\n".join(PASSAGE)), (1, "\n".join(PASSAGE)), (None, "\n".join(PASSAGE) + "\nown")]
     df = documents(rows).selectExpr("*", "7 AS n_lines", "8 AS runs", "9 AS lines")
