@@ -20,11 +20,13 @@ ASSIGN = ("(?i:password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']
           "([A-Za-z0-9+/_.=-]+)")
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
-# A digit somewhere in the first part sets keys apart from long words.
-CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{24,256}"
+# A digit sets keys apart from long words.
+CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{24,}+"
 ALLOWED = "(?i)example|placeholder|changeme|dummy|sample|x{6}|0{8}|12345678|abcdefgh|https?|www"
 
 WINDOW = 20
+# Candidates are judged in pieces of 256 characters; every window lies whole in one of them.
+PIECE = f"(?s)(?=(.{{{WINDOW},256}})).{{1,{257 - WINDOW}}}"
 # Least entropy in bits of some window, by character class.
 HEX_BITS, DIGIT_BITS, MIXED_BITS = 3.0, 3.25, 3.7
 
@@ -103,21 +105,28 @@ def is_random(string: Column, allowed: str = ALLOWED) -> Column:
     return ~string.rlike(allowed) & (peak_entropy(string) >= bits)
 
 
+def has_random_piece(string: Column, allowed: str = ALLOWED) -> Column:
+    """Whether some piece of a candidate string has a digit and is random."""
+    return F.exists(F.regexp_extract_all(string, F.lit(PIECE), F.lit(1)),
+                    lambda piece: piece.rlike("[0-9]") & is_random(piece, allowed))
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED) -> DataFrame:
     """Add the column ``secret_spans`` to ``docs``: start, kind and end of each span.
 
     ``kind`` is an index into ``KINDS``; positions are code points, the end is
     exclusive; spans are sorted by start, then kind. Null and empty texts give
-    an empty array. Strings of more than 256 characters are judged for entropy
-    in pieces of 256. An existing column ``secret_spans`` is replaced; all
-    other columns and repeated rows stay as they are.
+    an empty array. An unbroken string of any length is one span if some piece
+    of it is random; the allow-list suppresses only the pieces it matches. An
+    existing column ``secret_spans`` is replaced; all other columns and
+    repeated rows stay as they are.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     spans = F.concat(
         _matches(text, ASSIGN, 0, lambda value: F.char_length(value) >= 8),
         _matches(text, ACCESS, 1),
         _matches(text, HEX, 2),
-        _matches(text, f"({CANDIDATE})", 3, lambda s: is_random(s, allowed)))
+        _matches(text, f"({CANDIDATE})", 3, lambda s: has_random_piece(s, allowed)))
     return docs.withColumn("secret_spans", F.array_sort(spans))
 
 

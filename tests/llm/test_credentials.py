@@ -1,3 +1,5 @@
+import base64
+import hashlib
 import math
 import os
 import re
@@ -70,3 +72,16 @@ def test_random_strings_are_found_and_allowed_ones_are_not(documents):
     found = {r["doc_id"]: r["n_entropy"] for r in secret_report(documents(rows)).collect()}
     assert found == {1: 1, 2: 0, 3: 0}
     assert secret_report(documents([])).count() == 0
+
+
+def test_long_strings_are_judged_over_their_whole_length(documents):
+    # The keys are made up for the test.
+    key = "Zx81kQw09LmNb7VcR4tY2uPq"
+    long_key = base64.b64encode(b"".join(hashlib.sha256(bytes([k])).digest() for k in range(30))).decode()
+    strings = ["=" * 300 + key, "-" * 245 + key, long_key, "QwErTyUiOpAsDfGhJkLzXcVbNmqWeRtYuIoPaSdFgHjKl" + key,
+               "www" + "=" * 300 + key, "=" * 100_000 + key]
+    plain = ["=" * 300 + "1" + "=" * 300, "ab1" * 200, "=" * 300 + "example" + key]
+    rows = [(k, f"see {s} here") for k, s in enumerate(strings + plain)]
+    found = {r["doc_id"]: [s for s in r["spans"].split(",") if s.startswith("entropy")]
+             for r in secret_report(documents(rows)).collect()}
+    assert found == {k: [f"entropy:4:{4 + len(s)}"] if s in strings else [] for k, s in enumerate(strings + plain)}
