@@ -4,14 +4,18 @@ Generators with high recall propose spans, which may overlap: e-mail addresses,
 IP addresses, card and phone numbers in their fixed formats, and looser ones
 such as phone numbers without a country code or addresses written with "at".
 Spans in a fixed format are always personal data. The others are judged by
-gradient-boosted trees over their format and the words around them, with one
-threshold per kind, calibrated on candidates the trees did not learn from.
+gradient-boosted trees over their form, with one threshold per kind, calibrated
+on candidates the trees did not learn from. The trees learn from what surrounds
+a candidate, such as a country code or the word "call" before it, but do not see
+it, so that they also know the same forms where nothing points them out.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,8 +39,12 @@ _LOOSE = [
     ("card", re.compile(r"(?<![0-9])[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){3}(?![0-9])")),
 ]
 _AT = re.compile(r"\(at\)|\[at\]", re.I)
-_CUES = {"email": re.compile(r"mail|contact|write|address", re.I), "ip": re.compile(r"\bip\b|host|server", re.I),
-         "card": re.compile(r"card|visa|credit|pay", re.I), "phone": re.compile(r"phone|call|tel|mobile|fax", re.I)}
+_SPELLED = [(re.compile(r" ?(?:\(at\)|\[at\]) ?", re.I), "@"), (re.compile(r" ?(?:\(dot\)|\[dot\]) ?| \. ", re.I), ".")]
+_CUES = {"email": re.compile(r"mail|\b(?:contact|write|address)", re.I),
+         "card": re.compile(r"\b(?:card|visa|credit|pay)", re.I),
+         "phone": re.compile(r"phone|\b(?:call|tel|mobile|fax)\b", re.I)}
+_OTHER = re.compile(r"\b(?:order|invoice|isbn|version|serial|part|item|date|page|ref|id|total|price)\b|[$€£#=/]$", re.I)
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([ ./-])[0-9]{2}\1[0-9]{2}(?![0-9])|[0-9]{2}([ ./-])[0-9]{2}\2(?:19|20)[0-9]{2}(?![0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -83,25 +91,59 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
     """Further candidates; many of them are no personal data."""
-    out = [(m.start(), 1, m.end()) for m in _IP.finditer(text)]
-    out += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text)] if "+" in text else []
+    out = [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if len(_digits(m[0])) <= 15] if "+" in text else []
     for kind, pattern in _LOOSE:
         if kind != "email" or _AT.search(text):
-            out += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text)]
+            out += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text)
+                    if kind != "card" or luhn(_digits(m[0]))]
     return out
 
 
+def with_holders(spans: set[tuple[int, int, int]], fixed: list[tuple[int, int, int]]
+                 ) -> list[tuple[tuple[int, int, int], set[int]]]:
+    """Each span, in order, with the kinds of the fixed spans that hold all of it."""
+    of_kind = [[s for s in fixed if s[1] == k] for k in range(len(KINDS))]  # never overlap within a kind
+    out = []
+    for span in sorted(spans):
+        last = [(rows, bisect_right(rows, span[0], key=itemgetter(0))) for rows in of_kind]
+        out.append((span, {k for k, (rows, n) in enumerate(last) if n and rows[n - 1][2] >= span[2]}))
+    return out
+
+
+def evidence(text: str, span: tuple[int, int, int], holders: set[int]) -> bool | None:
+    """Whether the surroundings of a loose candidate show it to be personal data; None if they do not tell."""
+    a, kind, _ = span
+    if holders:
+        return kind in holders
+    before = text[max(0, a - 25):a]
+    for_it, against = bool(_CUES[KINDS[kind]].search(before)), bool(_OTHER.search(before.rstrip(" :")))
+    if kind == 3 and _DATE.match(text, a):
+        return False
+    return None if for_it == against else for_it
+
+
+def examples(text: str) -> list[tuple[tuple[int, int, int], bool]]:
+    """Candidates whose surroundings or fixed format tell what they are.
+
+    Phone numbers with a country code stand for their local part, which is a loose candidate itself.
+    """
+    fixed = fixed_spans(text)
+    known = [(s, True) for s in fixed if s[1] != 3]
+    judged = [(s, evidence(text, s, kinds)) for s, kinds in with_holders(set(loose_spans(text)) - set(fixed), fixed)]
+    return known + [(s, good) for s, good in judged if good is not None]
+
+
 def describe(text: str, span: tuple[int, int, int]) -> list[float]:
-    """Format and context of a candidate as numbers."""
+    """Form of a candidate as numbers, the same for an address with @ and one that spells it out."""
     a, kind, b = span
     body, digits = text[a:b], _digits(text[a:b])
+    for pattern, sign in _SPELLED if kind == 0 else ():
+        body = pattern.sub(sign, body)
     groups = re.findall("[0-9]+", body)
-    before, after = text[max(0, a - 40):a], text[b:b + 1]
     return [kind, len(body), len(digits), len(groups), max(map(len, groups), default=0),
-            min(map(len, groups), default=0), body[0] == "+", body.count("-"), body.count(" "), body.count("."),
-            body.count("("), len(set(digits)), luhn(digits) if digits else 0,
-            max((int(g[:6]) for g in groups), default=0), before[-1:].isalnum(), after.isalnum(),
-            before[-1:] in "$€£#:/=", bool(_CUES[KINDS[kind]].search(before))]
+            min(map(len, groups), default=0), body.count("-"), body.count(" "), body.count("."),
+            body.count("("), len(set(digits)), max((int(g[:6]) for g in groups), default=0),
+            text[a - 1:a].isalnum(), text[b:b + 1].isalnum()]
 
 
 class BoostedTrees:
@@ -162,7 +204,7 @@ class SpanModel:
         self.least = np.full(len(KINDS), np.inf)
         self.trees = None
         aside = np.arange(len(y)) % 4 == 0
-        if len(y) < 40 or not 0 < y[~aside].mean() < 1:
+        if len(y) < 40 or not y[~aside].any():
             return
         self.trees = BoostedTrees(x[~aside], y[~aside])
         p, kinds, y = self.trees.predict(x[aside]), x[aside, 0], y[aside]
@@ -183,22 +225,17 @@ class SpanModel:
 def train(docs: DataFrame, text_col: str = "text", most: int = SAMPLE_ROWS) -> SpanModel:
     """Fit the model on at most ``most`` candidates of the corpus.
 
-    There are no hand-made labels: a candidate is a positive example when it
-    is personal data in a fixed format, and a negative one otherwise.
+    There are no hand-made labels: ``examples`` tells what a candidate is from
+    its surroundings, and those it cannot tell are left out.
     """
     @F.pandas_udf("array<array<double>>")
-    def examples(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            fixed = set(fixed_spans(text))
-            spans = sorted(fixed | set(loose_spans(text)))
-            out.append([[float(v) for v in describe(text, s)] + [float(s in fixed)] for s in spans])
-        return pd.Series(out)
+    def rows_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([[[*map(float, describe(t, s)), float(good)] for s, good in examples(t)] for t in texts])
 
     texts = docs.select(F.col(text_col).alias("text")).filter(F.col("text").rlike("[0-9@]"))
     share = min(1.0, 3 * most / max(1, texts.count()))
     chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = (chosen.select(F.explode(examples("text")).alias("x")).orderBy(F.xxhash64("x"), "x").limit(most)
+    rows = (chosen.select(F.explode(rows_of("text")).alias("x")).orderBy(F.xxhash64("x"), "x").limit(most)
             .toPandas()["x"])
     if rows.empty:
         return SpanModel(np.zeros((0, 1)), np.zeros(0))
@@ -221,8 +258,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", model: SpanModel
         for text in texts:
             text = text or ""
             fixed = fixed_spans(text)
-            known = set(fixed)
-            more = held.value.select(text, sorted(set(loose_spans(text)) - known))
+            more = held.value.select(text, [s for s, kinds in with_holders(set(loose_spans(text)), fixed) if not kinds])
             out.append(sorted([(*s, True) for s in fixed] + [(*s, False) for s in more]))
         return pd.Series(out)
 

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 
 import numpy as np
@@ -68,3 +69,24 @@ def test_boosted_trees_learn_an_interaction():
     y = ((x[:, 0] > 0.5) & (x[:, 1] > 0.3)).astype(float)
     model = BoostedTrees(x[:3000], y[:3000])
     assert ((model.predict(x[3000:]) > 0.5) == y[3000:]).mean() > 0.97
+
+
+def test_local_numbers_and_spelled_out_addresses_are_found(documents):
+    # All numbers and addresses are made up for the test.
+    pick = random.Random(3)
+
+    def number(*sizes):
+        return ["".join(pick.choices("123456789", k=n)) for n in sizes]
+
+    rows, planted, others = [], {}, {}
+    for i in range(0, 1200, 6):
+        a, b, c = number(3, 3, 4)
+        rows += [(i, f"so +1 {a}-{b}-{c} it is"), (i + 1, f"please call {b}-{a}-{c} now"),
+                 (i + 2, f"and mail jo{a}@site{b}.example today from 10.1.2.{i % 250}"),
+                 (i + 3, f"then {a}-{b}-{c} again"), (i + 4, f"then jo{a} (at) site{b} (dot) example again"),
+                 (i + 5, f"then 20{i % 90 + 10}-10-{i % 18 + 10} again")]
+        planted |= {i + 3: f"phone:5:{5 + 12}", i + 4: f"email:5:{len(rows[-2][1]) - 6}"}
+        others[i + 5] = ""
+    found = {r["doc_id"]: r["spans"] for r in personal_data_report(documents(rows)).collect()}
+    assert {i: found[i] for i in planted} == planted
+    assert {i: found[i] for i in others} == others
