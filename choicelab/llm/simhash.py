@@ -131,6 +131,19 @@ def _link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield links([np.concatenate(held)])
 
 
+def _linked(prints: DataFrame) -> DataFrame:
+    """Each fingerprint in ``value`` with its smallest id as ``first`` and the ``root`` of its group."""
+    distinct = prints.groupBy("value").agg(F.min("id").alias("first"))
+    cells = (distinct.select("value", F.explode(_cells(F.col("value"))).alias("cell"))
+             .select("cell.choice", "cell.counts", "value"))
+    links = (cells.repartition("choice", "counts").sortWithinPartitions("choice", "counts")
+             .mapInPandas(_link, "a long, b long").distinct())
+    roots = connected_components(links)
+    named = distinct.join(roots, distinct["value"] == roots["node"], "left").select(
+        "value", "first", F.coalesce("root", "value").alias("root"))
+    return write_table(named, fresh_dir(prints.sparkSession, "simhash"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     size: int = SHINGLE_WORDS) -> DataFrame:
     """Fingerprint and group of every document.
@@ -145,15 +158,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     prints = write_table(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), size).alias("value")),
                          fresh_dir(spark, "simhash"))
-    distinct = prints.groupBy("value").agg(F.min("id").alias("first"))
-    cells = (distinct.select("value", F.explode(_cells(F.col("value"))).alias("cell"))
-             .select("cell.choice", "cell.counts", "value"))
-    links = (cells.repartition("choice", "counts").sortWithinPartitions("choice", "counts")
-             .mapInPandas(_link, "a long, b long").distinct())
-    roots = connected_components(links)
-    named = distinct.join(roots, distinct["value"] == roots["node"], "left").select(
-        "value", "first", F.coalesce("root", "value").alias("root"))
-    named = write_table(named, fresh_dir(spark, "simhash"))
+    named = _linked(prints)
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = named.join(smallest, "root").select("value", "component_id")
     return prints.join(groups, "value").select(
@@ -161,11 +166,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of every group of near-duplicates.
+    """``docs`` with only one row of every group of near-duplicates.
 
-    Rows that repeat an id are versions of one document and stay together.
+    It is the one with the smallest id, then the smallest hash of its text; a
+    null id comes last. Of rows equal in id and text one stays.
     """
-    groups = near_duplicates(docs, id_col, text_col)
-    kept = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
+    spark = docs.sparkSession
+    text_hash = F.xxhash64(text_col)
+    prints = write_table(docs.select(F.col(id_col).alias("id"), text_hash.alias("hash"),
+                                     fingerprints(F.col(text_col), SHINGLE_WORDS).alias("value")),
+                         fresh_dir(spark, "simhash"))
+    best = prints.join(_linked(prints).select("value", "root"), "value").groupBy("root").agg(
+        F.min(F.struct(F.col("id").isNull().alias("last"), "id", "hash")).alias("best"))
+    kept = best.select(F.struct("best.id", "best.hash").alias("kept"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"),
+                       F.struct(F.col(id_col).alias("id"), text_hash.alias("hash")).alias("own"))
+    return rows.join(kept, rows["own"] == kept["kept"], "left_semi").dropDuplicates(["own"]).select("row.*")

@@ -54,6 +54,13 @@ def test_odd_rows(documents):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in near_duplicates(documents(rows)).collect()}
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(documents):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(400)) for w in ("red", "blue", "green"))
+    rows = [(1, one), (1, one), (0, two), (1, two + " more"), (None, three), (None, three), (None, one), (5, one)]
+    kept = [(r.doc_id, r.text) for r in one_of_each_group(documents(rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (0, two), (None, three)], key=str)
+
+
 def test_stored_documents(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")).dropDuplicates(["doc_id"])
     check([(r.doc_id, r.text) for r in df.collect()], df)
