@@ -26,6 +26,21 @@ def test_csv_round_trip_keeps_text_nulls_and_doubles(spark, scratch):
     assert ',NA,' in text and '"NA"' in text
 
 
+def test_csv_round_trip_of_odd_text(spark, scratch):
+    # Made-up labels: one equal to the header, line breaks, backslashes, control characters, white space.
+    texts = ["label", '"label"', "", " ", "NA", "a\nb", "a\r\nb\n", "\\n", "\\", "\\s\\", ",", '"', "#x", "\t", "a\u0000b\u0001", None]
+    df = spark.createDataFrame([(t,) for t in texts], "label string").repartition(3)
+    write_csv(df, os.path.join(scratch, "odd"))
+    for schema in (df.schema, None):
+        back = read_csv(spark, os.path.join(scratch, "odd"), schema)
+        assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_csv_round_trip_of_an_empty_table(spark, scratch):
+    write_csv(spark.createDataFrame([], COEFS), os.path.join(scratch, "none"))
+    assert read_csv(spark, os.path.join(scratch, "none"), COEFS).collect() == []
+
+
 def test_csv_reader_maps_columns_by_header(spark, scratch):
     path = os.path.join(scratch, "by_name")
     os.makedirs(path)
