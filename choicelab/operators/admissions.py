@@ -31,7 +31,7 @@ from choicelab.operators.choices import (
     first_school_entry, is_complete, is_school, n_listed, placed_entry, ranked_choices, slot_entries)
 from choicelab.operators.directory import (
     canonical_schools, district_points, school_district_pairs)
-from choicelab.operators.tables import combine_rows, kth_largest
+from choicelab.operators.tables import combine_rows, expand_choice_sets, kth_largest
 from choicelab.sources.tables import N_SLOTS
 
 
@@ -399,6 +399,28 @@ def district_school_flows(applicants: DataFrame, schools_raw: DataFrame) -> Data
     return flows.select("home_district", "school_district", "n_admitted", same.alias("same_district"))
 
 
+def located_flows(applicants: DataFrame, schools_raw: DataFrame, districts: DataFrame) -> DataFrame:
+    """``district_school_flows`` between districts that both have coordinates."""
+    points = district_points(districts).dropna()
+    flows = district_school_flows(applicants, schools_raw)
+    for end in ("home_district", "school_district"):
+        flows = flows.join(points.select(F.col("district").alias(end)), end, "left_semi")
+    return flows.select("home_district", "school_district", "n_admitted")
+
+
+def district_miles(flows: DataFrame, districts: DataFrame) -> DataFrame:
+    """Miles from every home district to every school district that occur in ``flows``."""
+    points = district_points(districts)
+    homes = flows.select("home_district").distinct().join(
+        points.withColumnRenamed("district", "home_district"), "home_district")
+    ends = flows.select("school_district").distinct().join(points.select(
+        F.col("district").alias("school_district"), F.col("home_lon").alias("school_lon"),
+        F.col("home_lat").alias("school_lat")), "school_district")
+    pairs = expand_choice_sets(homes.withColumn("own", F.lit("")), ends, "own", "school_district")
+    return pairs.select("home_district", F.col("_alt").alias("school_district"), flat_miles(
+        F.col("school_lon"), F.col("school_lat"), F.col("home_lon"), F.col("home_lat")).alias("miles"))
+
+
 # ---------------------------------------------------------------- per-student reports
 
 def _outcome_columns():

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +25,9 @@ from choicelab.operators import admissions as adm
 from choicelab.operators import conditional as cl
 from choicelab.operators import multinomial as mnl
 from choicelab.operators.choices import distinct_students
-from choicelab.operators.rank_ordered import fit_rank_ordered
+from choicelab.operators.nested import fit_nested
+from choicelab.operators.newton import Maximum
+from choicelab.operators.rank_ordered import fit_latent_classes, fit_rank_ordered
 from choicelab.operators.tables import exclude_matching, expand_choice_sets
 from choicelab.plans.reports import STUDENT_SLOTS_SQL
 from choicelab.session import fresh_dir, write_table
@@ -215,39 +218,130 @@ def clogit_probabilities_clamped_given(spark: SparkSession, source_dir: str) ->
     return cl.clogit_probabilities_clamped(alts, gamma).select("alt", "quality", "prob")
 
 
-def clogit_quality_distance_fit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Conditional logit of first choice on the quality of an alternative and its distance from home.
+def _choices_with_miles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The estimation sample with each student's home district and the miles to their own alternative.
 
     An alternative stands for a school group, and its distance is that to the
-    group's nearest school. Students whose own alternative has no known quality
-    or distance are left out. Students of one district face the same distances,
-    so the fit works on one choice set per district with counts.
+    group's nearest school. Students without a known distance are left out.
     """
-    schools, districts = tables.school_directory(spark, source_dir), tables.districts(spark, source_dir)
     homes = distinct_students(tables.applicants(spark, source_dir), ["home_district"])
-    sample = (_sample(spark, source_dir).where(F.col("quality").isNotNull()).join(homes, "student_id")
-              .withColumn("school_group", F.substring("alt", 1, 3)))
-    counts = write_table(
-        adm.group_distances(districts, schools, sample).where(F.col("miles").isNotNull())
+    sample = _sample(spark, source_dir).join(homes, "student_id").withColumn("school_group", F.substring("alt", 1, 3))
+    return adm.group_distances(tables.districts(spark, source_dir), tables.school_directory(spark, source_dir),
+                               sample).where(F.col("miles").isNotNull())
+
+
+def _miles_to_all(spark: SparkSession, source_dir: str, choices: DataFrame, *attributes: str) -> DataFrame:
+    """Every home district in ``choices`` with every alternative in it, its ``attributes`` and the miles."""
+    sets = expand_choice_sets(choices.select("home_district", F.lit("").alias("own")).distinct(),
+                              choices.select("alt", *attributes).distinct(), chooser_alt="own")
+    pairs = sets.select("home_district", F.col("_alt").alias("alt"), *attributes,
+                        F.substring("_alt", 1, 3).alias("school_group"))
+    return adm.group_distances(tables.districts(spark, source_dir), tables.school_directory(spark, source_dir), pairs)
+
+
+def _district_choice_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sampled students by home district and chosen alternative, if its quality and distance are known."""
+    return write_table(
+        _choices_with_miles(spark, source_dir).where(F.col("quality").isNotNull())
         .groupBy("home_district", "alt", "quality").agg(F.count(F.lit(1)).alias("n")),
         fresh_dir(spark, "district_choices"))
-    sets = expand_choice_sets(counts.select("home_district", F.lit("").alias("own")).distinct(),
-                              counts.select("alt", "quality").distinct(), chooser_alt="own")
-    pairs = sets.select("home_district", F.col("_alt").alias("alt"), "quality",
-                        F.substring("_alt", 1, 3).alias("school_group"))
-    long = (adm.group_distances(districts, schools, pairs)
+
+
+def _coefficient_rows(spark: SparkSession, terms: Sequence[str], fit: Maximum, **same) -> DataFrame:
+    """One row per term with its estimate and standard error; ``same`` and the likelihood stand on every row."""
+    errors = np.sqrt(np.diag(np.linalg.pinv(fit.terms.information)))
+    counts = "".join(f"{name} bigint, " for name in same)
+    return spark.createDataFrame(
+        [(term, float(b), float(e), *same.values(), -fit.terms.value)
+         for term, b, e in zip(terms, fit.point, errors, strict=True)],
+        f"term string, estimate double, std_error double, {counts}neg_log_likelihood double")
+
+
+def clogit_quality_distance_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conditional logit of first choice on the quality of an alternative and its distance from home.
+
+    Students whose own alternative has no known quality or distance are left
+    out. Students of one district face the same distances, so the fit works on
+    one choice set per district with counts.
+    """
+    counts = _district_choice_counts(spark, source_dir)
+    long = (_miles_to_all(spark, source_dir, counts, "quality")
             .join(counts.drop("quality"), ["home_district", "alt"], "left").fillna(0, ["n"]))
     fit = cl.fit_conditional(long, "home_district", "n", ["quality", "miles"], tol=1e-8)
-    errors = np.sqrt(np.diag(np.linalg.pinv(fit.terms.information)))
     total = counts.agg(F.sum("n").alias("n"), F.count_distinct("alt").alias("j")).first()
-    return spark.createDataFrame(
-        [(term, float(b), float(e), total["n"], total["j"], -fit.terms.value)
-         for term, b, e in zip(("quality", "distance"), fit.point, errors)],
-        "term string, estimate double, std_error double, n_students bigint, n_alts bigint, neg_log_likelihood double")
+    return _coefficient_rows(spark, ("quality", "distance"), fit, n_students=total["n"], n_alts=total["j"])
 
 
-def rank_ordered_logit_fit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How quality and distance drive choice, from every student's whole ranked list.
+def nested_logit_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two-level choice: first the school group, by distance and what it offers, then a program group in it.
+
+    The sample is that of ``clogit_quality_distance_fit``. The third term,
+    ``nest``, says how much of a school group's offer counts when groups are
+    compared: at 1 the model is the conditional logit, and below 1 the programs
+    of one group compete more closely with each other than with those elsewhere.
+    """
+    counts = _district_choice_counts(spark, source_dir).withColumn("nest", F.substring_index("alt", " ", 1))
+    sets = _miles_to_all(spark, source_dir, counts, "nest").select("home_district", "nest", "miles").distinct()
+    fit = fit_nested(counts, sets)
+    _write_fit_report(spark, "nested_logit_report", {"converged": fit.converged, "iterations": fit.iterations})
+    total = counts.agg(F.sum("n").alias("n"), F.count_distinct("alt").alias("j"),
+                       F.count_distinct("nest").alias("b")).first()
+    return _coefficient_rows(spark, ("quality", "distance", "nest"), fit,
+                             n_students=total["n"], n_alts=total["j"], n_nests=total["b"])
+
+
+def mnl_fit_with_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Multinomial logit of first choice on the score and the distance from home.
+
+    Each alternative has its own intercept and score coefficient; distance has
+    one coefficient for all. Students whose own alternative has no known
+    distance are left out. Whether the fit converged is logged and stored in a
+    report table.
+    """
+    choices = write_table(_choices_with_miles(spark, source_dir).select("home_district", "alt", "score"),
+                          fresh_dir(spark, "choices_with_district"))
+    miles = _miles_to_all(spark, source_dir, choices).select("home_district", "alt", "miles")
+    fit = mnl.fit_multinomial(choices, place="home_district", distances=write_table(
+        miles, fresh_dir(spark, "district_distances")))
+    _write_fit_report(spark, "mnl_district_report", fit.report())
+    return _with_counts(fit).withColumn("distance_coef", F.lit(fit.distance_coef))
+
+
+def district_flow_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected flows of admitted students between districts, beside the counted ones.
+
+    A flow is expected to be a factor of the home district times a factor of
+    the school district, falling (or growing) exponentially with the distance.
+    The factors and the decay reproduce every district's total and the total
+    miles. Given its total, a home district's students choose school districts
+    by a multinomial logit with one intercept per school district and one
+    distance coefficient, so this is fitted as one. Whether it converged is
+    logged and stored in a report table.
+    """
+    districts = tables.districts(spark, source_dir)
+    flows = write_table(adm.located_flows(tables.applicants(spark, source_dir),
+                                          tables.school_directory(spark, source_dir), districts),
+                        fresh_dir(spark, "district_flows"))
+    miles = write_table(adm.district_miles(flows, districts), fresh_dir(spark, "district_miles"))
+    if flows.isEmpty():
+        return miles.select("home_district", "school_district", F.lit(0).cast("bigint").alias("n_admitted"), "miles",
+                            F.lit(0.0).alias("expected"), F.lit(0.0).alias("decay"))
+    fit = mnl.fit_multinomial(flows, "school_district", None, place="home_district", distances=miles,
+                              count="n_admitted", by_alternative=True, tol=1e-10)
+    _write_fit_report(spark, "district_flow_report", fit.report())
+    utility = F.col("intercept") + F.lit(fit.distance_coef) * F.col("miles")
+    home = Window.partitionBy("home_district")
+    weight = F.exp(F.col("utility") - F.max("utility").over(home))
+    return (miles.join(fit.coefficients.select(F.col("alt").alias("school_district"), "intercept"), "school_district")
+            .join(flows, ["home_district", "school_district"], "left").fillna(0, ["n_admitted"])
+            .withColumn("utility", utility).withColumn("weight", weight)
+            .select("home_district", "school_district", "n_admitted", "miles",
+                    (F.sum("n_admitted").over(home) * F.col("weight") / F.sum("weight").over(home)).alias("expected"),
+                    F.lit(-fit.distance_coef).alias("decay")))
+
+
+def _ranked_lists(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Choice sets by home district, and the alternatives each student ranked.
 
     Alternatives are those with a known quality and a school with coordinates;
     their distance is that to the nearest school of the group. Students whose
@@ -268,15 +362,32 @@ def rank_ordered_logit_fit(spark: SparkSession, source_dir: str) -> DataFrame:
         adm.ranked_alternatives(apps).join(sets, ["home_district", "alt"]).groupBy("student_id", "home_district")
         .agg(F.array_sort(F.collect_list(F.struct("place", "quality", "miles"))).alias("ranked")),
         fresh_dir(spark, "ranked_lists"))
+    return sets, lists
+
+
+def rank_ordered_logit_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How quality and distance drive choice, from every student's whole ranked list."""
+    sets, lists = _ranked_lists(spark, source_dir)
     fit = fit_rank_ordered(sets, lists, "home_district", ["quality", "miles"])
     total = lists.agg(F.count(F.lit(1)).alias("students"),
                       F.coalesce(F.sum(F.size("ranked")), F.lit(0)).alias("choices")).first()
     _write_fit_report(spark, "rank_ordered_report", {"converged": fit.converged, "iterations": fit.iterations})
-    errors = np.sqrt(np.diag(np.linalg.pinv(fit.terms.information)))
+    return _coefficient_rows(spark, ("quality", "distance"), fit,
+                             n_students=total["students"], n_choices=total["choices"])
+
+
+def latent_class_choice_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two hidden classes of students that weigh quality and distance differently; the larger class first."""
+    sets, lists = _ranked_lists(spark, source_dir)
+    features = ["quality", "miles"]
+    single = fit_rank_ordered(sets, lists, "home_district", features)
+    fit = fit_latent_classes(sets, lists, "home_district", features, single)
+    _write_fit_report(spark, "latent_class_report", {"converged": fit.converged, "iterations": fit.iterations})
+    n = lists.count()
     return spark.createDataFrame(
-        [(term, float(b), float(e), total["students"], total["choices"], -fit.terms.value)
-         for term, b, e in zip(("quality", "distance"), fit.point, errors)],
-        "term string, estimate double, std_error double, n_students bigint, n_choices bigint, "
+        [(c, float(share), float(g), float(d), n, -fit.log_likelihood)
+         for c, (share, (g, d)) in enumerate(zip(fit.shares, fit.points, strict=True), 1)],
+        "class int, share double, quality_coef double, distance_coef double, n_students bigint, "
         "neg_log_likelihood double")
 
 
