@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from choicelab.llm import (credentials, decontaminate, exact_dedup, line_dedup, packing, pii, simhash, suffix_dedup,
-                           toxicity, warc_store)
+                           toxicity, vector_codes, warc_store)
 from choicelab.session import fresh_dir
 from choicelab.sources.tables import read_table
 
@@ -63,3 +63,8 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """What every document loses when strings that occur elsewhere are removed."""
     return suffix_dedup.removal_report(read_table(spark, source_dir, "documents"))
+
+
+def vector_compression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as a short code, with the error it makes."""
+    return vector_codes.compression_report(read_table(spark, source_dir, "embeddings"))
