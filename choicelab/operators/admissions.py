@@ -261,9 +261,11 @@ def choice_outcomes(applicants: DataFrame) -> DataFrame:
     school_code, program, admitted``.
     """
     placed, p = placed_entry("slot"), F.col("placement")
-    students = distinct_students(applicants, ["score", "placement"] + LIST_COLS).select(
+    # Placements are resolved before copies are dropped: afterwards every choice would resolve its own again.
+    students = distinct_students(applicants.select(
         "student_id", "score", (p.isNull() | (p == 99)).alias("unplaced"),
-        F.when(is_complete(placed), placed).alias("own"), F.inline(F.filter(slot_entries(), is_complete)))
+        F.when(is_complete(placed), placed).alias("own"), F.filter(slot_entries(), is_complete).alias("entries"))
+    ).select("student_id", "score", "unplaced", "own", F.inline("entries"))
     own = F.col("own")
     is_own = own.isNotNull() & (F.col("slot") == own["slot"])
     other = (F.col("school_code") != own["school_code"]) | (F.col("program") != own["program"])
