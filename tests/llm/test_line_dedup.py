@@ -1,7 +1,7 @@
 import os
 import random
 
-from choicelab.llm.line_dedup import MIN_WORDS, drop_repeated_lines
+from choicelab.llm.line_dedup import MIN_WORDS, drop_repeated_lines, line_windows
 
 
 def line(tag, n=12):
@@ -34,7 +34,7 @@ def test_every_repeated_run_goes_and_nothing_else(documents):
     pick = random.Random(5)
     pool = [line(f"w{k}", n) for k, n in enumerate([0, 1, 3, 9, 14, 22, 39, 41])]
     rows = [(i, "\n".join(pick.choices(pool, k=pick.randrange(1, 9)))) for i in range(60)]
-    seen, want = set(), {}
+    firsts, want = {}, {}
     for i, text in rows:
         lines = text.split("\n")
         gone = set()
@@ -42,13 +42,39 @@ def test_every_repeated_run_goes_and_nothing_else(documents):
             for b in range(a + 1, len(lines) + 1):
                 run = tuple(lines[a:b])
                 if len(" ".join(run).split()) >= MIN_WORDS:
-                    gone |= set(range(a, b)) if run in seen else set()
-                    seen.add(run)
+                    doc, end = firsts.setdefault(run, (i, b))
+                    if (doc, end) != (i, b):  # the first place keeps its lines
+                        gone |= set(range(max(a, end) if doc == i else a, b))
         want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
     assert want != dict(rows)
     assert texts(drop_repeated_lines(documents(rows))) == want
 
 
+def test_one_complete_copy_stays_where_repeats_overlap(documents):
+    same, x, y = line("same"), line("x"), line("y")
+    rows = [(1, "\n".join([same] * 8)), (2, "\n".join([x, y] * 5)), (3, "\n".join([same] * 3))]
+    assert texts(drop_repeated_lines(documents(rows))) == {
+        1: "\n".join([same] * 4), 2: "\n".join([x, y] * 2), 3: rows[2][1]}
+
+
+def test_every_window_has_a_fingerprint_that_depends_on_its_text_alone():
+    pick = random.Random(8)
+    pool = [line(f"v{k}", n) for k, n in enumerate([0, 0, 2, 5, 9, 14, 22, 45])]
+    by_text = {}
+    for _ in range(200):
+        lines = pick.choices(pool, k=pick.randrange(1, 12))
+        windows, prints = line_windows("\n".join(lines))
+        assert bool(windows) == (len(" ".join(lines).split()) >= MIN_WORDS)
+        for start, end, _, mark in windows:
+            assert mark in prints and by_text.setdefault(tuple(lines[start:end]), mark) == mark
+
+
+def test_many_blank_and_very_many_short_lines(documents):
+    rows = [(1, "\n" * 200_000 + "\n".join(PASSAGE)), (2, "\n".join(["w"] * 100_000))]
+    got = texts(drop_repeated_lines(documents(rows)))
+    assert got[1] == rows[0][1] and got[2] == "\n".join(["w"] * MIN_WORDS)
+
+
 def test_repeated_rows_and_clashing_columns(documents):
     rows = [(1, "\n".join(PASSAGE)), (1, "\n".join(PASSAGE)), (None, "\n".join(PASSAGE) + "\nown")]
     df = documents(rows).selectExpr("*", "7 AS n_lines", "8 AS runs", "9 AS lines")
