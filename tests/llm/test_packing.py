@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from choicelab.llm.packing import SIZE, encode, pack
+from choicelab.llm.packing import LEAST, SIZE, Mixer, _open_rows, encode, pack
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +56,56 @@ def test_stored_documents_and_mixture(spark, data_root, vocabulary):
     sequences = check([(r.doc_id, r.text) for r in docs.collect()], pieces, vocabulary)
     tokens = sum(p.length for p in pieces)
     assert len(sequences) <= tokens / SIZE * 1.01 + 1
-    full = [s for s in sequences.values() if sum(p.length for p in s) == SIZE]
-    total = defaultdict(int)
-    for p in pieces:
-        total[p.source] += p.length
-    top = max(total, key=total.get)
-    shares = [sum(p.length for p in s if p.source == top) / SIZE for s in full]
-    assert abs(sum(shares) / len(shares) - total[top] / tokens) < 0.02
+
+
+def test_every_stretch_of_sequences_keeps_the_mixture():
+    shares, mixer, given = {"a": 0.6, "b": 0.33, "c": 0.06, "d": 0.01}, Mixer(), []
+    for source, share in shares.items():
+        for doc in range(200):
+            n = int(share * 4000) + doc % 7 + 1
+            mixer.add(source, share, ((source, doc), n), 0, bytes(4 * n))
+    while all(mixer.waiting[:4] > SIZE):
+        given.append(defaultdict(int))
+        for _, source, _, ids, _ in mixer.fill():
+            given[-1][source] += len(ids) // 4
+    assert len(given) > 100 and all(sum(g.values()) == SIZE for g in given)
+    for first in range(len(given) - 10):
+        for source, share in shares.items():
+            tokens = sum(g[source] for g in given[first:first + 10])
+            assert abs(tokens - share * 10 * SIZE) <= 2 * LEAST
+
+
+def test_small_sources_keep_their_share_over_all_partitions(spark, vocabulary):
+    # One source has a thousandth of the text; a queue of its own spreads it over the sequences.
+    rows = [(i, "rare" if i % 1000 == 5 else "often", "word " * 300) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    by_sequence = defaultdict(lambda: defaultdict(int))
+    for p in pack(docs).collect():
+        by_sequence[p.sequence_id][p.source] += p.length
+    # What a task has too much of is left for its last sequences.
+    last = defaultdict(int)
+    for i in by_sequence:
+        last[i >> 32] = max(last[i >> 32], i)
+    assert max(s["rare"] for i, s in by_sequence.items() if i < last[i >> 32] - 3) <= 2 * LEAST
+    assert sum(s["rare"] for s in by_sequence.values()) == 20 * 302
+
+
+def test_accounts_of_all_tasks_are_handed_on():
+    mixer = Mixer()
+    mixer.add("a", 0.5, (1, 3000), 0, bytes(4 * 3000))
+    mixer.account("b", 0.5)
+    mixer.fill()  # b has nothing to give, so a takes its place and b is owed half a sequence
+    rows = _open_rows(mixer, 7)
+    credit = {r[1]: r[-1] for r in rows if r[0] is None}
+    assert credit == {"a": -SIZE / 2, "b": SIZE / 2}
+    assert [(r[0], r[2], r[3]) for r in rows if r[0] is not None] == [(1, SIZE, 3000 - SIZE)]
+
+
+def test_very_long_white_space_and_repeated_rows(documents, vocabulary):
+    rows = [(1, "a" + " " * 2_000_000 + "b"), (2, "x\n" * 3)]
+    check(rows, pack(documents(rows)).collect(), vocabulary)
+    twice = pack(documents([(5, "one two"), (5, "one two")]).selectExpr("*", "1 AS share", "2 AS start")).collect()
+    assert len(twice) == 2 and {p.doc_id for p in twice} == {5}
 
 
 def test_ids_match_the_tokenizers_library(spark, data_root, vocabulary):
