@@ -4,10 +4,15 @@ Generators with high recall propose spans, which may overlap: e-mail addresses,
 IP addresses, card and phone numbers in their fixed formats, and looser ones
 such as phone numbers without a country code or addresses written with "at".
 Spans in a fixed format are always personal data. The others are judged by
-gradient-boosted trees over their form, with one threshold per kind, calibrated
-on candidates the trees did not learn from. The trees learn from what surrounds
-a candidate, such as a country code or the word "call" before it, but do not see
-it, so that they also know the same forms where nothing points them out.
+gradient-boosted trees over their form and context, with one threshold per kind,
+calibrated on candidates the trees did not learn from.
+
+No labels are given, so the trees learn from two kinds of evidence. Where the
+format tells what a candidate is, such as a country code or the same number with
+one elsewhere in the text, they see form and context. Where the words before it
+tell, such as "call" or "order", they see the form alone. So they know the same
+forms where nothing points them out. A candidate whose own surroundings speak
+against it is never covered.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone"]
-# Learn from at most this many candidates, those with the smallest hash of their text.
+# Learn from at most this many candidates, those with the smallest hash of their text and position.
 SAMPLE_ROWS = 20_000
 TREES, DEPTH, RATE = 40, 3, 0.2
 PRECISION = 0.95
@@ -110,31 +115,54 @@ def with_holders(spans: set[tuple[int, int, int]], fixed: list[tuple[int, int, i
     return out
 
 
-def evidence(text: str, span: tuple[int, int, int], holders: set[int]) -> bool | None:
-    """Whether the surroundings of a loose candidate show it to be personal data; None if they do not tell."""
-    a, kind, _ = span
+def context(text: str, span: tuple[int, int, int]) -> tuple[bool, bool]:
+    """Whether the words before a candidate speak for it, and whether they speak for something else."""
+    before = text[max(0, span[0] - 25):span[0]]
+    cue = _CUES.get(KINDS[span[1]])
+    return bool(cue and cue.search(before)), bool(_OTHER.search(before.rstrip(" :")))
+
+
+def format_evidence(text: str, span: tuple[int, int, int], holders: set[int], numbers: list[str]) -> bool | None:
+    """What the format of a loose candidate, or of the same number elsewhere, tells; None if it tells nothing.
+
+    ``numbers`` are the digits of the phone numbers with a country code in the text.
+    """
+    a, kind, b = span
     if holders:
         return kind in holders
-    before = text[max(0, a - 25):a]
-    for_it, against = bool(_CUES[KINDS[kind]].search(before)), bool(_OTHER.search(before.rstrip(" :")))
-    if kind == 3 and _DATE.match(text, a):
-        return False
-    return None if for_it == against else for_it
+    if kind == 3:
+        if _DATE.match(text, a):
+            return False
+        own = _digits(text[a:b]).lstrip("0")
+        if len(own) > 6 and any(n.endswith(own) for n in numbers):
+            return True
+    return None
 
 
-def examples(text: str) -> list[tuple[tuple[int, int, int], bool]]:
-    """Candidates whose surroundings or fixed format tell what they are.
+def speaks_against(text: str, span: tuple[int, int, int]) -> bool:
+    """True for dates and for candidates that only words for something else stand before."""
+    cue, other = context(text, span)
+    return other and not cue or span[1] == 3 and bool(_DATE.match(text, span[0]))
+
+
+def examples(text: str) -> list[tuple[tuple[int, int, int], bool, bool]]:
+    """Candidates that some evidence judges: the span, whether it is personal data, and whether its format told.
 
     Phone numbers with a country code stand for their local part, which is a loose candidate itself.
     """
     fixed = fixed_spans(text)
-    known = [(s, True) for s in fixed if s[1] != 3]
-    judged = [(s, evidence(text, s, kinds)) for s, kinds in with_holders(set(loose_spans(text)) - set(fixed), fixed)]
-    return known + [(s, good) for s, good in judged if good is not None]
+    out = [(s, True, True) for s in fixed if s[1] != 3]
+    numbers = [_digits(text[a:b]) for a, kind, b in fixed if kind == 3][:1000]
+    for span, holders in with_holders(set(loose_spans(text)) - set(fixed), fixed):
+        known = format_evidence(text, span, holders, numbers)
+        cue, other = context(text, span)
+        if known is not None or cue != other:
+            out.append((span, cue if known is None else known, known is not None))
+    return out
 
 
-def describe(text: str, span: tuple[int, int, int]) -> list[float]:
-    """Form of a candidate as numbers, the same for an address with @ and one that spells it out."""
+def describe(text: str, span: tuple[int, int, int], see_context: bool = True) -> list[float]:
+    """Form and context of a candidate as numbers, the same for an address with @ and one that spells it out."""
     a, kind, b = span
     body, digits = text[a:b], _digits(text[a:b])
     for pattern, sign in _SPELLED if kind == 0 else ():
@@ -143,7 +171,7 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
     return [kind, len(body), len(digits), len(groups), max(map(len, groups), default=0),
             min(map(len, groups), default=0), body.count("-"), body.count(" "), body.count("."),
             body.count("("), len(set(digits)), max((int(g[:6]) for g in groups), default=0),
-            text[a - 1:a].isalnum(), text[b:b + 1].isalnum()]
+            text[a - 1:a].isalnum(), text[b:b + 1].isalnum(), *(context(text, span) if see_context else (-1, -1))]
 
 
 class BoostedTrees:
@@ -198,25 +226,33 @@ class BoostedTrees:
 
 
 class SpanModel:
-    """Trees and, for each kind, the threshold that keeps ``PRECISION`` on candidates set aside."""
+    """Trees and, for each kind, the threshold that keeps ``PRECISION`` on candidates set aside.
+
+    One wrong candidate is always added to those set aside. So a kind of which
+    they are too few to show that precision gets no threshold, and only its
+    fixed formats are found.
+    """
 
     def __init__(self, x: np.ndarray, y: np.ndarray):
         self.least = np.full(len(KINDS), np.inf)
         self.trees = None
         aside = np.arange(len(y)) % 4 == 0
-        if len(y) < 40 or not y[~aside].any():
+        if not y[~aside].any():
             return
         self.trees = BoostedTrees(x[~aside], y[~aside])
         p, kinds, y = self.trees.predict(x[aside]), x[aside, 0], y[aside]
         for kind in range(len(KINDS)):
             score, good = p[kinds == kind], y[kinds == kind]
             order = np.argsort(-score, kind="stable")
-            right = np.cumsum(good[order]) / np.arange(1, len(order) + 1)
-            if len(enough := np.flatnonzero((right >= PRECISION) & (good[order] > 0))):
+            right = np.cumsum(good[order]) / np.arange(2, len(order) + 2)
+            # Equal scores are accepted or refused together.
+            last = np.append(np.diff(score[order]) != 0, True)[:len(order)]
+            if len(enough := np.flatnonzero((right >= PRECISION) & last)):
                 self.least[kind] = score[order[enough[-1]]]
 
     def select(self, text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        if self.trees is None or not spans:
+        spans = [] if self.trees is None else [s for s in spans if not speaks_against(text, s)]
+        if not spans:
             return []
         p = self.trees.predict(np.array([describe(text, s) for s in spans], float))
         return [s for s, v in zip(spans, p, strict=True) if v >= self.least[s[1]]]
@@ -230,13 +266,14 @@ def train(docs: DataFrame, text_col: str = "text", most: int = SAMPLE_ROWS) -> S
     """
     @F.pandas_udf("array<array<double>>")
     def rows_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[[*map(float, describe(t, s)), float(good)] for s, good in examples(t)] for t in texts])
+        return pd.Series([[[*map(float, describe(t, s, told)), float(good)] for s, good, told in examples(t)]
+                          for t in texts])
 
     texts = docs.select(F.col(text_col).alias("text")).filter(F.col("text").rlike("[0-9@]"))
     share = min(1.0, 3 * most / max(1, texts.count()))
     chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = (chosen.select(F.explode(rows_of("text")).alias("x")).orderBy(F.xxhash64("x"), "x").limit(most)
-            .toPandas()["x"])
+    rows = (chosen.select(F.xxhash64("text").alias("h"), F.posexplode(rows_of("text")).alias("at", "x"))
+            .orderBy(F.xxhash64("h", "at"), "x").limit(most).toPandas()["x"])
     if rows.empty:
         return SpanModel(np.zeros((0, 1)), np.zeros(0))
     table = np.array(rows.tolist(), float)

@@ -82,11 +82,8 @@ def test_small_sources_keep_their_share_over_all_partitions(spark, vocabulary):
     by_sequence = defaultdict(lambda: defaultdict(int))
     for p in pack(docs).collect():
         by_sequence[p.sequence_id][p.source] += p.length
-    # What a task has too much of is left for its last sequences.
-    last = defaultdict(int)
-    for i in by_sequence:
-        last[i >> 32] = max(last[i >> 32], i)
-    assert max(s["rare"] for i, s in by_sequence.items() if i < last[i >> 32] - 3) <= 2 * LEAST
+    # The second round pays back what the tasks owed, so it may give more at once.
+    assert max(s["rare"] for i, s in by_sequence.items() if i < 1 << 62) <= 2 * LEAST
     assert sum(s["rare"] for s in by_sequence.values()) == 20 * 302
 
 

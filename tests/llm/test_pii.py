@@ -90,3 +90,22 @@ def test_local_numbers_and_spelled_out_addresses_are_found(documents):
     found = {r["doc_id"]: r["spans"] for r in personal_data_report(documents(rows)).collect()}
     assert {i: found[i] for i in planted} == planted
     assert {i: found[i] for i in others} == others
+
+
+def test_words_before_a_number_count(documents):
+    # All numbers are made up for the test.
+    pick = random.Random(4)
+
+    def number():
+        return "-".join("".join(pick.choices("123456789", k=n)) for n in (3, 3, 4))
+
+    rows = [(i, f"{'please call' if i % 31 else 'about order'} {number()} now") for i in range(930)]
+    rows += [(1000, "call 312-555-0123"), (1001, "order 312-555-0123"), (1002, "so 312-555-0123 it is")]
+    found = {r["doc_id"]: r["spans"] for r in personal_data_report(documents(rows)).collect()}
+    assert (found[1000], found[1001], found[1002]) == ("phone:5:17", "", "phone:3:15")
+
+
+def test_few_examples_repeated_rows_and_clashing_columns(documents):
+    df = documents([(1, "call 312-555-0123"), (1, "call 312-555-0123")]).selectExpr("*", "1 AS n_ip", "2 AS pii_spans")
+    assert [tuple(r)[:5] for r in personal_data_report(df).collect()] == [(1, 0, 0, 0, 0)] * 2
+    assert find_personal_data(df).columns == df.columns
