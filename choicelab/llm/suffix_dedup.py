@@ -191,7 +191,7 @@ def _compare_spans(texts: DataFrame) -> DataFrame:
     and stands for all where different spans are compared.
     """
     spark = texts.sparkSession
-    found = f"id {texts.schema['id'].dataType.simpleString()}, hash int, first int, n int, place int, anchor long, span long"
+    found = f"id {texts.schema['id'].dataType.simpleString()}, hash long, first int, n int, place int, anchor long, span long"
     sample = write_table(texts.sample(SAMPLE, seed=1).mapInPandas(_find_spans, found).groupBy("anchor").count(),
                          fresh_dir(spark, "suffix_dedup"))
     least = max(1, (sample.agg(F.sum("count")).first()[0] or 0) / COMMON)
@@ -225,7 +225,7 @@ def _compare_spans(texts: DataFrame) -> DataFrame:
 def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All repeated strings as (id, hash, stretches); ``hash`` is that of the text."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("hash"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("hash"), F.col(text_col).alias("text"))
     marked = _compare_spans(texts.filter(F.octet_length("text") >= LENGTH))
     whole = marked.filter("known").select("id", "hash", F.col("first").alias("start"),
                                           (F.col("first") + F.col("n") - 1 + LENGTH).alias("end"))
@@ -247,7 +247,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         dealt.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"), F.when(F.col("parts") > 1, F.col("anchor")).alias("split"),
                       F.pmod(F.xxhash64("id", "first"), F.col("parts")).alias("part"))
         .applyInPandas(lambda rows: _match_edges(rows),
-                       f"id {texts.schema['id'].dataType.simpleString()}, hash int, start int, end int, key long, alone boolean"),
+                       f"id {texts.schema['id'].dataType.simpleString()}, hash long, start int, end int, key long, alone boolean"),
         fresh_dir(spark, "suffix_dedup"))
     # Every shard of an anchor has one window of a content, so these lists are as short as it has shards.
     across = (found.filter("key <> 0").groupBy("key")
@@ -287,7 +287,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             out.append((kept, len(data), n))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_spans"])
 
-    own = docs.select(F.col(id_col).alias("own_id"), F.hash(F.col(text_col)).alias("own_hash"), F.col(text_col).alias("text"))
+    own = docs.select(F.col(id_col).alias("own_id"), F.xxhash64(F.col(text_col)).alias("own_hash"), F.col(text_col).alias("text"))
     joined = own.join(found, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("hash") == F.col("own_hash")), "left")
     return joined.select(F.col("own_id").alias(id_col), remove("text", "stretches").alias("r")).select(id_col, "r.*")
 

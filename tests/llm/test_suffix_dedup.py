@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from choicelab.llm import suffix_dedup
 from choicelab.llm.suffix_dedup import LENGTH, removal_report, same_prefixes
@@ -70,6 +71,17 @@ def test_ranks_tell_prefixes_apart():
     assert [p for _, p in sorted(zip(ranks.tolist(), prefixes, strict=True))] == sorted(prefixes)
 
 
+def test_texts_under_one_id_are_told_apart(spark):
+    # Two different texts with equal short hashes: the first repeats a third one, the second is unique.
+    tail = "".join(random.Random(1).choices("abcdefgh ", k=400))
+    tries = spark.range(400_000).selectExpr("id", f"hash(concat(id, '{tail}')) as h")
+    a, b = tries.groupBy("h").agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1").first()["ids"][:2]
+    other = "".join(random.Random(2).choices("ijklmnop ", k=400))
+    rows = [(1, f"{a}{tail}"), (1, f"{b}{tail}"), (1, other), (2, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS hash", "2 AS n_bytes")
+    assert got(removal_report(docs)) == brute(rows)
+
+
 def test_stored_documents(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     assert got(removal_report(df)) == brute([(r.doc_id, r.text) for r in df.collect()])
