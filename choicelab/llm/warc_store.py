@@ -49,7 +49,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     marks = write_table(
         rows.select("page_id", "url", "sha256", F.octet_length("payload").alias("n_bytes"),
                     base32_sha1(F.col("payload")).alias("sha1")), f"{folder}/marks")
-    owners = marks.groupBy("sha256").agg(F.min(order)["page_id"].alias("owner"))
+    # Stored, so that adaptive execution can split a payload that very many pages have.
+    owners = write_table(marks.groupBy("sha256").agg(F.min(order)["page_id"].alias("owner")), f"{folder}/owners")
 
     described = marks.join(owners, "sha256")
     first = F.col("page_id").eqNullSafe(F.col("owner"))

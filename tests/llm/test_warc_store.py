@@ -46,3 +46,11 @@ def test_stored_pages(spark, scratch, data_root):
     write_archive(pages, f"{scratch}/archive")
     got = describe_records(read_records(spark, f"{scratch}/archive")).collect()
     assert sorted((tuple(r) for r in got), key=str) == brute([(r.page_id, r.url, r.html) for r in pages.collect()])
+
+
+def test_a_third_of_all_pages_with_one_payload(spark, scratch):
+    pages = [(i, f"http://a/{i}", "<p>same</p>" if i % 3 else f"<p>{i}</p>") for i in range(900)]
+    df = spark.createDataFrame(pages, SCHEMA).selectExpr("*", "1 AS owner", "2 AS payload", "3 AS sha256")
+    write_archive(df, f"{scratch}/archive")
+    got = describe_records(read_records(spark, f"{scratch}/archive")).collect()
+    assert sorted((tuple(r) for r in got), key=str) == brute(pages)
