@@ -11,6 +11,7 @@ scanned one after another, so what a task holds never grows past that size.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -31,6 +32,8 @@ RARE = 20
 # ASCII letters and digits and every byte of a non-ASCII character are parts of words.
 _TABLE = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
                for c in range(256))
+# The same words in a text that is not encoded.
+_WORD = re.compile("[^\\x00-/:-@\\[-`{-\\x7f]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -179,3 +182,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     """``docs`` without contaminated documents; the others stay unchanged."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     return find_passages(rows, benchmark).filter(~is_contaminated(F.col("passages"))).select("row.*")
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with every benchmark passage cut out of ``text_col``.
+
+    A passage goes from its first word to its last with all that lies between;
+    what stands around it stays. Null texts stay null, all rows and other columns stay.
+    """
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        out = []
+        for text, spans in zip(texts, found, strict=True):
+            if text and len(spans):
+                words, parts, at = [m.span() for m in _WORD.finditer(text)], [], 0
+                for s in sorted(spans, key=lambda s: s["start"]):
+                    parts.append(text[at:max(at, words[s["start"]][0])])
+                    at = max(at, words[s["end"] - 1][1])
+                text = "".join(parts) + text[at:]
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    clean = find_passages(rows, benchmark).select("row", cut("text", "passages.spans").alias("clean"))
+    return clean.select(*[F.col("clean").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

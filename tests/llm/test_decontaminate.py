@@ -1,7 +1,7 @@
 import os
 import re
 
-from choicelab.llm.decontaminate import contamination_report, drop_contaminated, find_passages
+from choicelab.llm.decontaminate import contamination_report, cut_passages, drop_contaminated, find_passages
 from tests.llm.conftest import sha256
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -65,3 +65,15 @@ def test_stored_documents(spark, data_root):
     bench = spark.read.parquet(os.path.join(data_root, "sf0.001", "benchmark.parquet"))
     want = brute([(r.doc_id, r.text) for r in docs.collect()], [(str(r.item_id), r.text) for r in bench.collect()])
     assert got(contamination_report(docs, bench)) == want
+
+
+def test_passages_are_cut_and_the_rest_stays(spark, documents):
+    item = " ".join(f"Word{k}" for k in range(20))
+    rows = [(1, f"Before, ({item.upper()}) after."), (2, None), (3, "nothing here"), (4, f"é {item[:90]}; {item} x {item}!"), (4, "")]
+    bench = spark.createDataFrame([("a", item), ("b", None)], "item_id string, text string")
+    df = documents(rows).selectExpr("*", "1 AS row", "2 AS clean")
+    out = cut_passages(df, bench)
+    assert out.columns == df.columns
+    # The second text begins with fourteen words of the item and a part of the next one.
+    want = [(1, "Before, () after."), (2, None), (3, "nothing here"), (4, "é  Wo;  x !"), (4, "")]
+    assert sorted(((r.doc_id, r.text) for r in out.collect()), key=str) == sorted(want, key=str)
