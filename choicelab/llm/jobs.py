@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from choicelab.llm import (credentials, decontaminate, exact_dedup, hard_negatives, line_dedup, packing, pii, quality,
-                           simhash, suffix_dedup, toxicity, vector_codes, warc_store)
+from choicelab.llm import (credentials, decontaminate, exact_dedup, line_dedup, packing, pii, quality, simhash,
+                           suffix_dedup, toxicity, vector_codes, warc_store)
 from choicelab.session import fresh_dir
 from choicelab.sources.tables import read_table
 
@@ -71,17 +70,6 @@ def vector_compression(spark: SparkSession, source_dir: str) -> DataFrame:
     return vector_codes.compression_report(read_table(spark, source_dir, "embeddings"))
 
 
-def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hard negatives for one embedding in fifty.
-
-    One embedding in seven gets the next label first, so that close rows of
-    different labels exist.
-    """
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = read_table(spark, source_dir, "embeddings").withColumn("label", label)
-    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
-
-
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     return quality.quality_report(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
