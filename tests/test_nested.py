@@ -1,10 +1,13 @@
 """Nested logit and shared distance coefficient against likelihoods written out in full."""
 
+import os
+
 import numpy as np
 import pytest
 
 from choicelab.operators import multinomial as mnl
 from choicelab.operators.nested import fit_nested
+from choicelab.plans import models
 
 # Made-up market: two or three programs in each of four nests, three places.
 QUALITY = {"A x": 1.0, "A y": 3.0, "B x": 2.0, "B y": 2.5, "B z": 0.5, "C x": 1.5, "D x": 4.0, "D y": 0.0}
@@ -87,3 +90,16 @@ def test_distance_coefficient_meets_all_score_equations(spark):
     assert np.abs(gaps[0]).max() < 1e-6 * len(rows)
     assert np.abs(gaps[1]).max() < 1e-6 * sum(r[2] for r in rows)
     assert abs(travelled) < 1e-6 * sum(miles[r[0], r[1]] for r in rows)
+
+
+def test_wider_models_fit_stored_choices_no_worse(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    plain, nested, single, classes = (job(spark, folder).collect() for job in (
+        models.clogit_quality_distance_fit, models.nested_logit_fit, models.rank_ordered_logit_fit,
+        models.latent_class_choice_fit))
+    assert (nested[0]["n_students"], nested[0]["n_alts"]) == (plain[0]["n_students"], plain[0]["n_alts"])
+    assert nested[0]["neg_log_likelihood"] <= plain[0]["neg_log_likelihood"] + 1e-6
+    assert classes[0]["n_students"] == single[0]["n_students"]
+    assert classes[0]["neg_log_likelihood"] <= single[0]["neg_log_likelihood"]
+    assert classes[0]["share"] >= classes[1]["share"]
+    assert classes[0]["share"] + classes[1]["share"] == pytest.approx(1)
