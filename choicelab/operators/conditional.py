@@ -224,3 +224,29 @@ def clogit_neg_log_likelihood(sample: DataFrame, probs: DataFrame, choice: str =
     return chosen.agg(F.count(F.lit(1)).alias("n_choosers"),
                       F.coalesce(-F.sum(F.log("prob")), F.lit(0.0)).alias("neg_log_likelihood"),
                       (F.count(F.lit(1)) * F.log(n_alts.cast("double"))).alias("null_neg_log_likelihood"))
+
+
+def closure_diversion(sets: DataFrame, by: str) -> DataFrame:
+    """Where the choosers of each alternative go when it alone closes.
+
+    ``sets`` has a row per choice set ``by`` and alternative ``alt`` with its
+    ``utility`` and ``n``, the choosers who face the set. Of those who would
+    choose the closed alternative, each other one takes its share among all
+    that stay open. Columns: ``closed_alt, alt, n_diverted`` and ``share``, the
+    part of the closed alternative's choosers; NULL where it has none.
+    """
+    own_set = Window.partitionBy(by)
+    order = own_set.orderBy("utility", "alt")
+    weights = (sets.select(by, "alt", "n", "utility", F.exp(F.col("utility") - F.max("utility").over(own_set)).alias("w")))
+    # All others are added up directly: 1 - P would lose them beside an alternative that nearly everyone takes.
+    others = [F.coalesce(F.sum("w").over(rows), F.lit(0.0)) for rows in (
+        order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing))]
+    closed = (weights.select(by, F.col("alt").alias("closed_alt"),
+                             (F.col("n") * F.col("w") / F.sum("w").over(own_set)).alias("leaving"),
+                             (others[0] + others[1]).alias("open")))
+    moved = (closed.join(weights.select(by, "alt", "w"), by).where(F.col("alt") != F.col("closed_alt"))
+             .groupBy("closed_alt", "alt").agg(F.sum(F.col("leaving") * F.col("w") / F.col("open")).alias("n_diverted")))
+    choosers = closed.groupBy("closed_alt").agg(F.sum("leaving").alias("total"))
+    return (moved.join(choosers, "closed_alt")
+            .select("closed_alt", "alt", "n_diverted",
+                    F.when(F.col("total") > 0, F.col("n_diverted") / F.col("total")).alias("share")))

@@ -103,3 +103,40 @@ def place_students(applicants: DataFrame, program_seats: DataFrame) -> DataFrame
                           F.col("got.pair").alias("pair"))
             .join(capacity, "pair", "left")
             .select("student_id", "score", "placement", "new_slot", "school_code", "program"))
+
+
+def extra_seat_effects(applicants: DataFrame, program_seats: DataFrame) -> DataFrame:
+    """What one more seat would change, for each program with a number of seats on record.
+
+    The seat goes to the first student in the order of service who ranks the
+    program above the one they got. That student leaves a seat, which goes to
+    the first who would rather have that one, and so on. A program refuses
+    nobody before its seats run out, so whoever moves up into a freed seat is
+    served after the student who left it: the chain ends, and the first student
+    to ask for each program is all there is to know about it. ``n_moved``
+    counts the students along the chain; ``n_newly_placed`` is 1 if the last of
+    them had no seat before.
+    """
+    spark = applicants.sparkSession
+    placed = (place_students(applicants, program_seats)
+              .select("student_id", "new_slot", F.struct("school_code", "program").alias("left")))
+    turn = F.struct(F.col("score").isNull(), -F.col("score"), "student_id")
+    above = F.filter(slot_entries(), lambda e: is_complete(e) & (e["slot"] < F.coalesce("new_slot", F.lit(N_SLOTS + 1))))
+    first = (distinct_students(applicants, ["score", *LIST_COLS]).join(placed, "student_id")
+             .select(turn.alias("turn"), "left", F.inline(above))
+             .groupBy("school_code", "program").agg(F.min(F.struct("turn", "left")).alias("first")))
+    seats = (program_seats.where(F.col("seats").isNotNull()).groupBy("school_code", "program")
+             .agg(F.sum("seats").alias("seats")))
+    # One row per program offered. Later students come first, so the rest of each chain is known.
+    rows = (seats.join(first, ["school_code", "program"], "left")
+            .orderBy(F.col("first.turn").desc_nulls_first())
+            .select("school_code", "program", "seats", "first.left").collect())
+    moved: dict[tuple, tuple[int, int]] = {}
+    for r in rows:
+        rest = (0, 0)
+        if r["left"]:
+            rest = moved[tuple(r["left"])] if r["left"]["program"] is not None else (0, 1)
+        moved[r["school_code"], r["program"]] = (rest[0] + (r["left"] is not None), rest[1])
+    return spark.createDataFrame(
+        [(r["school_code"], r["program"], r["seats"], *moved[r["school_code"], r["program"]]) for r in rows],
+        "school_code bigint, program string, seats bigint, n_moved bigint, n_newly_placed bigint")

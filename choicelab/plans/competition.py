@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from choicelab.operators import cutoffs, markets, rivalry
+from choicelab.operators import cutoffs, markets, rivalry, swaps
 from choicelab.operators.admissions import school_head_to_head
 from choicelab.operators.choices import admitted_choice
 from choicelab.plans.reports import STUDENT_SLOTS_SQL
@@ -33,6 +33,11 @@ def competing_school_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return markets.competing_groups(_pairs(spark, source_dir))
 
 
+def seat_swap_rings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rings of placed students who would all get a choice they rank higher by passing their seats round."""
+    return swaps.seat_swaps(tables.applicants(spark, source_dir))
+
+
 # DuckDB statement over the same tables, for the tests.
 CUTOFF_JUMP_SQL = STUDENT_SLOTS_SQL + """
 , complete AS (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY slot) AS pos FROM slots

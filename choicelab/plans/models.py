@@ -376,6 +376,16 @@ def rank_ordered_logit_fit(spark: SparkSession, source_dir: str) -> DataFrame:
                              n_students=total["students"], n_choices=total["choices"])
 
 
+def closure_diversion_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """To which alternatives the students go who would choose one that closes, given quality and distance."""
+    sets, lists = _ranked_lists(spark, source_dir)
+    g, d = fit_rank_ordered(sets, lists, "home_district", ["quality", "miles"]).point
+    students = lists.groupBy("home_district").agg(F.count(F.lit(1)).alias("n"))
+    utility = F.lit(float(g)) * F.col("quality") + F.lit(float(d)) * F.col("miles")
+    facing = sets.join(students, "home_district").select("home_district", "alt", "n", utility.alias("utility"))
+    return cl.closure_diversion(facing, "home_district")
+
+
 def latent_class_choice_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two hidden classes of students that weigh quality and distance differently; the larger class first."""
     sets, lists = _ranked_lists(spark, source_dir)

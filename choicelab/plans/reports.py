@@ -162,6 +162,11 @@ def placement_rerun_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return placement.place_students(_app(spark, source_dir), tables.program_seats(spark, source_dir))
 
 
+def extra_seat_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many students would move up, and whether one more gets a place, with one more seat in each program."""
+    return placement.extra_seat_effects(_app(spark, source_dir), tables.program_seats(spark, source_dir))
+
+
 def school_rivalry_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schools that compete for the same students, and which of two those students rank higher."""
     return adm.school_head_to_head(_app(spark, source_dir))

@@ -2,7 +2,7 @@
 
 import random
 
-from choicelab.operators.placement import place_students
+from choicelab.operators.placement import extra_seat_effects, place_students
 from choicelab.sources.tables import APPLICANT_SCHEMA
 from tests.edge_tables import _student
 
@@ -24,7 +24,8 @@ def one_by_one(students, seats):
     return result
 
 
-def test_rounds_give_the_placement_by_turns(spark):
+def market():
+    """Invented students with ties, gaps, missing scores and listings that no seats exist for."""
     rng = random.Random(5)
     pairs = [(code, program) for code in (101, 102, 103, None) for program in ("Business", "Technical", "", None)]
     students = [_student(i, rng.choice([None, 300, 310, 320, 330]), "North", rng.choice([None, 1, 2, 99]),
@@ -32,6 +33,11 @@ def test_rounds_give_the_placement_by_turns(spark):
                 for i in range(400)]
     seats = [(1, 101, "Business", 40), (2, 101, "Business", 5), (3, 101, "Technical", 30), (4, 102, "Business", 20),
              (5, 102, "Technical", None), (6, 103, "Business", 0), (7, 103, "Technical", 1), (8, 101, "", 50)]
+    return students, seats
+
+
+def test_rounds_give_the_placement_by_turns(spark):
+    students, seats = market()
     placed = place_students(spark.createDataFrame(students + students[:30], APPLICANT_SCHEMA).repartition(5),
                             spark.createDataFrame(seats, SEATS)).collect()
     expected = one_by_one(students, [s for s in seats if s[2]])
@@ -43,3 +49,23 @@ def test_without_seats_nobody_is_placed(spark):
     students = spark.createDataFrame([_student(1, 300, "North", 1, (101, "Business"))], APPLICANT_SCHEMA)
     assert [tuple(r) for r in place_students(students, spark.createDataFrame([], SEATS)).collect()] == [
         (1, 300, 1, None, None, None)]
+
+
+def test_extra_seats_against_placing_everyone_again(spark):
+    students, seats = market()
+    scarce = [(g, code, program, n and n // 4) for g, code, program, n in seats if program]
+    seats = [*scarce, (9, 104, "Unlisted", 3), (10, 102, "Technical ", None), (11, 102, "Technical", 12),
+             (12, 103, "Business", 9)]
+    base = one_by_one(students, seats)
+    expected = {}
+    for code, program in {(s[1], s[2]) for s in seats if s[3] is not None}:
+        again = one_by_one(students, [*seats, (0, code, program, 1)])
+        moved = [i for i in base if again[i][1:] != base[i][1:]]
+        expected[code, program] = (sum(s[3] or 0 for s in seats if s[1:3] == (code, program)), len(moved),
+                                   sum(base[i][0] is None for i in moved))
+    got = extra_seat_effects(spark.createDataFrame(students + students[:30], APPLICANT_SCHEMA).repartition(5),
+                             spark.createDataFrame(seats, SEATS)).collect()
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == expected
+    assert len(got) == len(expected)
+    assert max(n for _, n, _ in expected.values()) > 1
+    assert {new for _, _, new in expected.values()} == {0, 1}
