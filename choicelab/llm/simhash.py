@@ -34,6 +34,9 @@ SEED = 42
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _GROUP_SEGMENTS = [6, 6, 5, 5, 5, 5]
+_ALL_BITS = np.arange(64, dtype=np.uint64)
+# Cells with more fingerprints are dealt out before they are compared; this changes the work, not the links.
+LARGE_CELL = 8192
 
 
 def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
@@ -75,13 +78,33 @@ def _cells(value: Column) -> Column:
                      for k, m in enumerate(signed)])
 
 
-def link_cell(values: np.ndarray, most: int = MAX_BITS) -> list[tuple[int, int]]:
+def link_cell(values: np.ndarray, most: int = MAX_BITS, free: np.ndarray = _ALL_BITS) -> list[tuple[int, int]]:
     """Join fingerprints of one cell: (member, first member) for each linked set.
 
+    A large cell is dealt out first. When the ``free`` bits, in which its
+    members may differ, are cut into one part more than bits can differ, linked
+    members agree in one of the parts. So each part's groups of equal bits are
+    joined by themselves; sets found in several groups share members.
+    """
+    values = np.unique(values)
+    if len(values) <= LARGE_CELL or len(free) <= most:
+        return _link_all(values, most)
+    out = []
+    for part in np.array_split(free, most + 1):
+        key = values & np.bitwise_or.reduce(np.uint64(1) << part)
+        order = np.argsort(key, kind="stable")
+        for group in np.split(values[order], np.flatnonzero(np.diff(key[order])) + 1):
+            if len(group) > 1:
+                out += link_cell(group, most, np.setdiff1d(free, part))
+    return out
+
+
+def _link_all(values: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """``link_cell`` by comparing with every fingerprint of a similar number of bits.
+
     Members leave the list as soon as they are reached, so a dense set costs
     little more than its size and yields one row per member, not all pairs.
     """
-    values = np.unique(values)
     rest = values[np.argsort(np.bitwise_count(values), kind="stable")]
     total = np.bitwise_count(rest).astype(np.int16)
     out = []

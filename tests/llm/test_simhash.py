@@ -2,8 +2,10 @@ import os
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
+from choicelab.llm import simhash
 from choicelab.llm.components import connected_components
 from choicelab.llm.simhash import link_cell, near_duplicates, one_of_each_group
 
@@ -66,7 +68,9 @@ def test_stored_documents(spark, data_root):
     check([(r.doc_id, r.text) for r in df.collect()], df)
 
 
-def test_dense_cell_matches_all_pairs():
+@pytest.mark.parametrize("large", [8192, 100, 3])
+def test_dense_cell_matches_all_pairs(monkeypatch, large):
+    monkeypatch.setattr(simhash, "LARGE_CELL", large)
     rng = random.Random(3)
     centre = rng.getrandbits(64)
     values = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(7))) for _ in range(300)}
