@@ -229,3 +229,11 @@ def test_fits_on_real_sample_meet_their_score_equations(spark, data_root):
     scale = q.max() - q.min()
     assert abs((n * q).sum() / n.sum() - (p * q).sum()) <= 1e-8 * scale
     sample.unpersist()
+
+
+def test_partial_sums_meet_before_the_driver(spark):
+    parts = spark.createDataFrame([(at, np.full(3, float(k)).tobytes()) for k in range(20) for at in (0, 3)],
+                                  "at bigint, sums binary").repartition(10)
+    rows = mnl._added(parts).collect()
+    assert sorted(r["at"] for r in rows) == [0, 3]
+    assert all(np.frombuffer(r["sums"]).tolist() == [190.0] * 3 for r in rows)
