@@ -237,3 +237,9 @@ def test_partial_sums_meet_before_the_driver(spark):
     rows = mnl._added(parts).collect()
     assert sorted(r["at"] for r in rows) == [0, 3]
     assert all(np.frombuffer(r["sums"]).tolist() == [190.0] * 3 for r in rows)
+
+
+def test_fit_does_not_depend_on_the_size_of_the_pieces(mnl_sample, monkeypatch):
+    whole = mnl.fit_multinomial(mnl_sample).coefficients.collect()
+    monkeypatch.setattr(mnl, "PIECE", 2)
+    assert mnl.fit_multinomial(mnl_sample).coefficients.collect() == whole
