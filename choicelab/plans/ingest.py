@@ -29,8 +29,8 @@ def merge_applicants(held: DataFrame, arrived: DataFrame) -> DataFrame:
 
     ``arrived`` has one row per student. Merging the same rows again changes nothing.
     """
-    others = held.join(arrived.select("student_id"), "student_id", "left_anti")
-    return distinct_students(others.select(*arrived.columns)).unionByName(arrived)
+    others = distinct_students(held.select(*arrived.columns)).join(arrived.select("student_id"), "student_id", "left_anti")
+    return others.unionByName(arrived)
 
 
 def applicant_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from choicelab.sources.tables import APPLICANT_SCHEMA
 DIRECTORY = "row_id bigint, school_code bigint, school_name string, school_district string, school_lon double, school_lat double"
 DISTRICTS = "row_id bigint, district string, home_lon double, home_lat double"
 JOBS = {
+    "refresh": lambda apps, schools, districts: adm.school_changes(
+        apps, merge_applicants(apps, apps.sparkSession.createDataFrame([], APPLICANT_SCHEMA))),
     "ranked choices": lambda apps, schools, districts: ranked_choices(distinct_students(apps)),
 }
 
