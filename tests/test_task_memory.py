@@ -16,6 +16,7 @@ JOBS = {
     "refresh": lambda apps, schools, districts: adm.school_changes(
         apps, merge_applicants(apps, apps.sparkSession.createDataFrame([], APPLICANT_SCHEMA))),
     "ranked choices": lambda apps, schools, districts: ranked_choices(distinct_students(apps)),
+    "repeated rows": lambda apps, schools, districts: adm.duplicate_applicant_rows(apps),
 }
 
 
