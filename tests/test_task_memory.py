@@ -7,6 +7,7 @@ import pytest
 
 from choicelab.operators import admissions as adm
 from choicelab.operators.choices import distinct_students, ranked_choices
+from choicelab.operators.cutoffs import placed_applications, program_levels
 from choicelab.plans.ingest import merge_applicants
 from choicelab.sources.tables import APPLICANT_SCHEMA
 
@@ -16,6 +17,8 @@ JOBS = {
     "refresh": lambda apps, schools, districts: adm.school_changes(
         apps, merge_applicants(apps, apps.sparkSession.createDataFrame([], APPLICANT_SCHEMA))),
     "ranked choices": lambda apps, schools, districts: ranked_choices(distinct_students(apps)),
+    "cutoff jump": lambda apps, schools, districts: placed_applications(
+        apps, program_levels(apps.sparkSession.createDataFrame([], "school_code bigint, program string, score int"))),
     "repeated rows": lambda apps, schools, districts: adm.duplicate_applicant_rows(apps),
 }
 
