@@ -20,6 +20,7 @@ JOBS = {
     "cutoff jump": lambda apps, schools, districts: placed_applications(
         apps, program_levels(apps.sparkSession.createDataFrame([], "school_code bigint, program string, score int"))),
     "repeated rows": lambda apps, schools, districts: adm.duplicate_applicant_rows(apps),
+    "distances": adm.application_distance,
 }
 
 
