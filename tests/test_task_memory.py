@@ -21,6 +21,7 @@ JOBS = {
         apps, program_levels(apps.sparkSession.createDataFrame([], "school_code bigint, program string, score int"))),
     "repeated rows": lambda apps, schools, districts: adm.duplicate_applicant_rows(apps),
     "distances": adm.application_distance,
+    "distance by slot": adm.distance_by_slot,
 }
 
 
