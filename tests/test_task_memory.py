@@ -22,6 +22,7 @@ JOBS = {
     "repeated rows": lambda apps, schools, districts: adm.duplicate_applicant_rows(apps),
     "distances": adm.application_distance,
     "distance by slot": adm.distance_by_slot,
+    "collapsed choices": lambda apps, schools, districts: adm.collapse_choices(apps),
 }
 
 
