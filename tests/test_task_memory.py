@@ -23,6 +23,7 @@ JOBS = {
     "distances": adm.application_distance,
     "distance by slot": adm.distance_by_slot,
     "collapsed choices": lambda apps, schools, districts: adm.collapse_choices(apps),
+    "unknown codes": lambda apps, schools, districts: adm.unknown_school_codes(apps, schools),
 }
 
 
