@@ -24,6 +24,7 @@ JOBS = {
     "distance by slot": adm.distance_by_slot,
     "collapsed choices": lambda apps, schools, districts: adm.collapse_choices(apps),
     "unknown codes": lambda apps, schools, districts: adm.unknown_school_codes(apps, schools),
+    "outcomes": lambda apps, schools, districts: adm.choice_outcomes(apps),
 }
 
 
