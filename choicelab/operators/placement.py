@@ -73,7 +73,8 @@ def _new_limits(requests: DataFrame, capacity: DataFrame) -> DataFrame:
             .where((F.col("total") > F.col("seats")) & (F.col("upto") >= F.col("seats"))
                    & (F.col("upto") - F.col("n") < F.col("seats")))
             .select("pair", "part", (F.col("seats") - F.col("upto") + F.col("n")).alias("place")))
-    at_edge = requests.withColumn("part", part).join(full, ["pair", "part"])
+    # At most one row per program, so the requests stay where they are.
+    at_edge = requests.withColumn("part", part).join(F.broadcast(full), ["pair", "part"])
     return (at_edge.withColumn("rank", F.row_number().over(Window.partitionBy("pair").orderBy("turn")))
             .where(F.col("rank") == F.col("place")).select("pair", F.col("turn").alias("last")))
 

@@ -1,8 +1,10 @@
 """Placement in rounds against serving students one by one."""
 
+import contextlib
+import io
 import random
 
-from choicelab.operators.placement import extra_seat_effects, place_students
+from choicelab.operators.placement import _new_limits, extra_seat_effects, place_students
 from choicelab.sources.tables import APPLICANT_SCHEMA
 from tests.edge_tables import _student
 
@@ -69,3 +71,19 @@ def test_extra_seats_against_placing_everyone_again(spark):
     assert len(got) == len(expected)
     assert max(n for _, n, _ in expected.values()) > 1
     assert {new for _, _, new in expected.values()} == {0, 1}
+
+
+def test_requests_stay_where_they_are(spark):
+    """Students asking for a seat are many; only the few places where seats run out are sent about."""
+    requests = spark.range(20).selectExpr("id AS turn", "0 AS pair")
+    capacity = spark.createDataFrame([(0, 7)], "pair int, seats bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        limits = _new_limits(requests, capacity)
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            limits.explain()
+        assert [tuple(r) for r in limits.collect()] == [(0, 6)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan.getvalue()
