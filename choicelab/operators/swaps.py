@@ -1,19 +1,22 @@
 """Rings of placed students who would all be better off by passing their seats round.
 
 A student wants every program they rank above the one they hold. A ring is a
-cycle in that graph, so programs from which no way leads back into a cycle can
-be left out, and with them the wishes for them. What remains shrinks in rounds:
-
-1. Programs that are not both wanted and held by somebody who wants another of
-   the remaining ones drop out, until none does.
-2. Every student left asks for the best remaining program.
-3. These requests, counted per pair of programs, are closed to rings, until no
-   ring is left among them. Its members swap and are done.
-
-Whoever has swapped holds the best program that they could get in any ring.
-Programs ranked above it have dropped out and stay out, since a swap opens no
-way back into a cycle. So nobody swaps twice, and in the end no ring is left.
-In each round at least one program drops out.
+cycle in that graph, so only wishes between programs that can reach each other
+matter. Rings are closed in rounds, until no such wish is left:
+
+1. Every student with such wishes asks for the least sought-after program among
+   them. Rings are scarce because few students want to leave a popular program
+   for a less popular one. Those who do are thus heard at once, and nearly all
+   rings are closed in the first rounds.
+2. These requests, counted per pair of programs, are closed to rings, until no
+   ring is left among them. Each program left is held by somebody who asks for
+   another one, so there is always a ring to close.
+3. Students in a ring now hold the program they asked for. They keep their wishes
+   for better ones and may move up again.
+
+In the end every program has as many students as before. The way from the first
+program held to the last is therefore made up of rings again, in which everybody
+who moved takes part once.
 
 The driver holds counts per pair of programs, whose number depends on the
 programs offered and not on the students.
@@ -27,10 +30,10 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from choicelab.operators.choices import LIST_COLS, distinct_students, is_complete, placed_entry, slot_entries
+from choicelab.operators.choices import distinct_students, is_complete, placed_entry, slot_entries
 from choicelab.session import fresh_dir, write_table
 from choicelab.sources.tables import N_SLOTS
 
@@ -41,41 +44,54 @@ PARTS = 256
 
 
 def seat_holders(applicants: DataFrame) -> DataFrame:
-    """Students placed at a complete entry: ``student_id``, ``school_code``, ``program`` and ``better``.
+    """Students placed at a complete entry, and their complete entries down to that one as ``listed``."""
+    return distinct_students(applicants.where(is_complete(placed_entry("slot"))).select(
+        "student_id", F.filter(slot_entries(), lambda e: is_complete(e) & (e["slot"] <= F.col("placement"))).alias("listed")))
+
 
-    ``better`` holds the complete entries ranked above the first one that names
-    the program held, which may stand above the slot of the placement.
+def _seats(holders: DataFrame, programs: DataFrame) -> DataFrame:
+    """Every holder's program as ``held`` and those they want more as ``better``, both as numbers.
+
+    Programs that nobody holds are left out. The program held may also stand in
+    a higher slot; only those above the first such slot are better.
     """
-    own = F.struct("own.school_code", "own.program")
-    pairs = F.transform(F.filter(slot_entries(), is_complete), lambda e: F.struct(e["school_code"], e["program"]))
-    placed = (distinct_students(applicants, ["placement", *LIST_COLS])
-              .withColumn("own", placed_entry("slot")).where(is_complete(F.col("own"))))
-    return placed.select("student_id", "own.school_code", "own.program",
-                         F.slice(pairs, 1, F.array_position(pairs, own).cast("int") - 1).alias("better"))
-
-
-def _wishes(holders: DataFrame, programs: DataFrame) -> DataFrame:
-    """Students who want another program that somebody holds: ``held`` and ``better`` as numbers."""
-    wanted = (holders.select("student_id", F.posexplode("better").alias("rank", "e"))
-              .select("student_id", "rank", "e.school_code", "e.program")
-              .join(programs, ["school_code", "program"])
-              .groupBy("student_id").agg(F.array_sort(F.collect_list(F.struct("rank", "pair"))).alias("better")))
-    return (holders.drop("better").join(programs, ["school_code", "program"]).join(wanted, "student_id")
-            .select("student_id", F.col("pair").alias("held"), F.col("better.pair").alias("better")))
-
-
-def on_cycles(held: np.ndarray, wanted: np.ndarray, n: int) -> np.ndarray:
-    """Which of ``n`` programs lie on a cycle or on a way from one cycle to another."""
-    while True:
-        inside = np.zeros(n, bool)
-        inside[held] = True
-        also_wanted = np.zeros(n, bool)
-        also_wanted[wanted] = True
-        inside &= also_wanted
-        stays = inside[held] & inside[wanted]
-        if stays.all():
-            return inside
-        held, wanted = held[stays], wanted[stays]
+    pairs = (holders.select("student_id", F.inline("listed")).join(programs, ["school_code", "program"])
+             .groupBy("student_id").agg(F.array_sort(F.collect_list(F.struct("slot", "pair"))).alias("listed"))
+             .select("student_id", F.col("listed.pair").alias("listed"), F.element_at("listed.pair", -1).alias("held")))
+    return pairs.select("student_id", "held", _above("listed", "held").alias("better"))
+
+
+def _above(wishes: str, program: str) -> Column:
+    """The wishes ranked above ``program``."""
+    return F.slice(wishes, 1, F.array_position(wishes, F.col(program)).cast("int") - 1)
+
+
+def ring_groups(held: np.ndarray, wanted: np.ndarray, n: int) -> np.ndarray:
+    """Number ``n`` programs so that two get the same number if wishes lead from each to the other."""
+    own = np.arange(n)
+    group = np.full(n, -1)
+    while len(held):
+        # The highest program from which each can be reached, and those that lead back to it.
+        source = own
+        while True:
+            further = source.copy()
+            np.maximum.at(further, wanted, source[held])
+            if np.array_equal(further, source):
+                break
+            source = further
+        same = source[held] == source[wanted]
+        back = source == own
+        while True:
+            further = back.copy()
+            further[held[same & back[wanted]]] = True
+            if np.array_equal(further, back):
+                break
+            back = further
+        found = back & (group < 0)
+        group[found] = source[found]
+        left = ~back[held] & ~back[wanted]
+        held, wanted = held[left], wanted[left]
+    return np.where(group < 0, own, group)
 
 
 def close_rings(requests: dict[tuple[int, int], int]) -> list[tuple[list[int], int]]:
@@ -125,9 +141,10 @@ def close_rings(requests: dict[tuple[int, int], int]) -> list[tuple[list[int], i
     return rings
 
 
-def _ring_shares(rings: list[tuple[list[int], int]], first: int) -> pd.DataFrame:
+def _ring_shares(rings: list[tuple[list[int], int]]) -> pd.DataFrame:
     """By request: up to which place students join a ring, and what turns their place into its number."""
     taken: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+    first = 0
     for ring, times in rings:
         for step in zip(ring, ring[1:] + ring[:1], strict=True):
             before = taken[step][-1][0] if taken[step] else 0
@@ -149,6 +166,69 @@ def _numbered(students: DataFrame) -> DataFrame:
             .withColumn("place", F.col("before") + F.col("within") - 1).drop("part", "before", "within"))
 
 
+def _asking(students: DataFrame, group: np.ndarray, demand: np.ndarray) -> DataFrame:
+    """Students with the wishes that may be part of a ring, and the least sought-after of these as ``asked``."""
+    row = students.sparkSession.createDataFrame([(group.tolist(), demand.tolist())], "g array<int>, d array<double>")
+    groups, demands = row.select("g").scalar(), row.select("d").scalar()
+    wishes = [F.get("better", F.lit(k)) for k in range(N_SLOTS - 1)]
+    useful = F.array_compact(F.array(*[
+        F.when(F.get(groups, pair) == F.get(groups, F.col("held")),
+               F.struct(F.get(demands, pair).alias("demand"), pair.alias("pair"))) for pair in wishes]))
+    return (students.withColumn("useful", useful)
+            .select("student_id", "first", "held", F.col("useful.pair").alias("better"),
+                    F.array_min("useful")["pair"].alias("asked")))
+
+
+def _counts(rows: DataFrame, *by: str) -> pd.DataFrame:
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).toArrow().to_pandas()
+
+
+def _rings(counts: pd.DataFrame) -> list[tuple[list[int], int]]:
+    return close_rings({(h, a): n for h, a, n in zip(*[counts[c].tolist() for c in counts], strict=True)})
+
+
+def _ring_members(students: DataFrame, rings: list[tuple[list[int], int]]) -> DataFrame:
+    """The students who take part in ``rings``, each with the number of their ``ring``."""
+    spark = students.sparkSession
+    shares = write_table(spark.createDataFrame(
+        _ring_shares(rings), "held int, asked int, upto array<bigint>, shift array<bigint>"), fresh_dir(spark, "ring_shares"))
+    turn = F.size(F.filter("upto", lambda last: last <= F.col("place")))
+    return (_numbered(students.join(shares.select("held", "asked"), ["held", "asked"]))
+            .join(shares, ["held", "asked"]).withColumn("ring", F.col("place") + F.get("shift", turn))
+            .where(F.col("ring").isNotNull()).drop("place", "upto", "shift"))
+
+
+def _final_seats(seats: DataFrame) -> DataFrame:
+    """Where students end up who move up once or more: ``held`` at first and ``asked`` for last."""
+    spark = seats.sparkSession
+    students = seats.where(F.size("better") > 0).withColumn("first", F.col("held"))
+    moves = []
+    while True:
+        wishes = _counts(students.select("held", F.explode("better").alias("wanted")), "held", "wanted")
+        held, wanted = wishes["held"].to_numpy(int), wishes["wanted"].to_numpy(int)
+        n = max(held.max(initial=-1), wanted.max(initial=-1)) + 1
+        group = ring_groups(held, wanted, n)
+        useful = group[held] == group[wanted]
+        log.info("%d wishes may be part of a ring", wishes["n"][useful].sum())
+        if not useful.any():
+            break
+        seekers, leavers = (np.bincount(side[useful], wishes["n"][useful], n) for side in (wanted, held))
+        asking = write_table(_asking(students, group, (seekers + 1) / (leavers + 1)),
+                             fresh_dir(spark, "seat_requests")).where("asked IS NOT NULL")
+        members = _ring_members(asking.select("student_id", "first", "held", "asked"),
+                                _rings(_counts(asking, "held", "asked")))
+        moved = write_table(members.select("student_id", "first", F.col("asked").alias("got")),
+                            fresh_dir(spark, "seat_moves"))
+        moves.append(moved.withColumn("round", F.lit(len(moves))))
+        students = (asking.join(moved.drop("first"), "student_id", "left")
+                    .select("student_id", "first", F.coalesce("got", "held").alias("held"),
+                            F.when(F.col("got").isNull(), F.col("better")).otherwise(_above("better", "got")).alias("better")))
+    if not moves:
+        return students.select("student_id", "held", F.col("held").alias("asked")).limit(0)
+    return (reduce(DataFrame.unionAll, moves).groupBy("student_id")
+            .agg(F.first("first").alias("held"), F.max_by("got", "round").alias("asked")))
+
+
 def seat_swaps(applicants: DataFrame) -> DataFrame:
     """One row per student who holds a seat: the ring they are in, if any, and the program held afterwards.
 
@@ -157,49 +237,16 @@ def seat_swaps(applicants: DataFrame) -> DataFrame:
     who keep their seat. Placements at an incomplete entry hold no seat.
     """
     spark = applicants.sparkSession
-    holders = write_table(seat_holders(applicants), fresh_dir(spark, "seat_holders"))
     order = Window.orderBy("school_code", "program")  # one row per program held
-    programs = write_table(holders.select("school_code", "program").distinct()
+    programs = write_table(applicants.select(placed_entry("slot").alias("own")).where(is_complete(F.col("own")))
+                           .select("own.school_code", "own.program").distinct()
                            .withColumn("pair", F.row_number().over(order) - 1), fresh_dir(spark, "programs_held"))
-    n = programs.count()
-    students = write_table(_wishes(holders, programs), fresh_dir(spark, "seat_wishes"))
-
-    swapped, first = [], 0
-    while True:
-        edges = students.select("held", F.explode("better").alias("wanted")).distinct().toPandas()
-        if edges.empty:
-            break
-        remaining = on_cycles(edges["held"].to_numpy(), edges["wanted"].to_numpy(), n)
-        log.info("%d programs may still be swapped", remaining.sum())
-        if not remaining.any():
-            break
-        inside = spark.createDataFrame([(remaining.tolist(),)], "pairs array<boolean>").select("pairs").scalar()
-        wishes = [F.get("better", F.lit(k)) for k in range(N_SLOTS - 1)]
-        asking = (students.where(F.get(inside, F.col("held")))
-                  .withColumn("better", F.array_remove(F.array(*[
-                      F.when(F.get(inside, pair), pair).otherwise(-1) for pair in wishes]), -1))
-                  .withColumn("asked", F.get("better", F.lit(0))).where(F.col("asked").isNotNull()))
-        counts = asking.groupBy("held", "asked").agg(F.count(F.lit(1)).alias("n")).toPandas()
-        rings = close_rings({(h, a): c for h, a, c in counts.itertuples(index=False)})
-        shares = spark.createDataFrame(_ring_shares(rings, first),
-                                       "held int, asked int, upto array<bigint>, shift array<bigint>")
-        first += sum(times for _, times in rings)
-        turn = F.size(F.filter("upto", lambda last: last <= F.col("place")))
-        joined = (_numbered(asking.select("student_id", "held", "asked").join(shares.select("held", "asked"), ["held", "asked"]))
-                  .join(shares, ["held", "asked"])
-                  .select("student_id", (F.col("place") + F.get("shift", turn)).alias("ring")))
-        asked = write_table(asking.join(joined, "student_id", "left"), fresh_dir(spark, "seat_requests"))
-        swapped.append(asked.where("ring IS NOT NULL").select("student_id", "ring", F.col("asked").alias("pair")))
-        students = asked.where("ring IS NULL").select("student_id", "held", "better")
-
-    kept = holders.drop("better")
-    if not swapped:
-        return kept.select("*", F.lit(None).cast("bigint").alias("ring"), F.col("school_code").alias("new_school_code"),
-                           F.col("program").alias("new_program"))
-    new = (reduce(DataFrame.unionAll, swapped)
-           .join(programs.select("pair", F.col("school_code").alias("new_school_code"),
-                                 F.col("program").alias("new_program")), "pair").drop("pair"))
-    return (kept.join(new, "student_id", "left")
-            .select("student_id", "school_code", "program", "ring",
-                    F.coalesce("new_school_code", "school_code").alias("new_school_code"),
-                    F.coalesce("new_program", "program").alias("new_program")))
+    seats = write_table(_seats(seat_holders(applicants), programs), fresh_dir(spark, "seats"))
+    final = write_table(_final_seats(seats), fresh_dir(spark, "final_seats"))
+    new = write_table(_ring_members(final, _rings(_counts(final, "held", "asked")))
+                      .select("student_id", "ring", F.col("asked").alias("new")), fresh_dir(spark, "seat_rings"))
+    after = programs.select(F.col("pair").alias("new"), F.col("school_code").alias("new_school_code"),
+                            F.col("program").alias("new_program"))
+    return (seats.select("student_id", F.col("held").alias("pair")).join(new, "student_id", "left")
+            .withColumn("new", F.coalesce("new", "pair")).join(programs, "pair").join(after, "new")
+            .select("student_id", "school_code", "program", "ring", "new_school_code", "new_program"))

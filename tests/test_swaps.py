@@ -4,9 +4,11 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from choicelab.operators.swaps import close_rings, seat_swaps
+from choicelab.operators import swaps
+from choicelab.operators.swaps import close_rings, ring_groups, seat_swaps
 from choicelab.plans import competition
 from choicelab.sources.tables import APPLICANT_SCHEMA
 from tests.edge_tables import _student
@@ -104,3 +106,17 @@ def test_stored_students(spark, data_root, folder):
     applicants = spark.read.parquet(f"{path}/applicants.parquet").collect()
     rings = check_swaps(applicants, competition.seat_swap_rings(spark, path).collect())
     assert rings or folder == "odd"
+
+
+def test_programs_that_can_reach_each_other_form_a_group():
+    held, wanted = np.array([(0, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 3), (4, 5), (6, 0)]).T
+    groups = ring_groups(held, wanted, 8).tolist()
+    assert groups[0] == groups[1] == groups[2] and groups[3] == groups[4]
+    assert len(set(groups)) == 5
+
+
+def test_few_rounds_find_all_rings(spark, data_root, monkeypatch):
+    written = Counter()
+    monkeypatch.setattr(swaps, "fresh_dir", lambda session, name, make=swaps.fresh_dir: written.update([name]) or make(session, name))
+    assert competition.seat_swap_rings(spark, f"{data_root}/sf0.01").where("ring IS NOT NULL").count() > 100
+    assert 1 <= written["seat_requests"] <= 6
