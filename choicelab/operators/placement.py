@@ -26,35 +26,38 @@ log = logging.getLogger(__name__)
 PARTITION_BITS = 33
 
 
+WISHES = [f"wish_{k}" for k in range(1, N_SLOTS + 1)]
+
+
 def program_capacity(program_seats: DataFrame) -> DataFrame:
-    """Seats of each (school, program) that has any, numbered from 0 as ``pair``."""
+    """Seats of each (school, program) with a number of seats on record, numbered from 0 as ``pair``."""
     seats = (program_seats.groupBy("school_code", "program").agg(F.sum("seats").alias("seats"))
-             .where(F.col("seats") > 0))
+             .where(F.col("seats").isNotNull()))
     order = Window.orderBy("school_code", "program")  # one row per program offered
     return seats.withColumn("pair", F.row_number().over(order) - 1)
 
 
 def students_by_turn(applicants: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Every student with ``turn``, which grows in the order of service, and their ``wishes``.
+    """Every student with ``turn``, which grows in the order of service, and their wishes.
 
-    ``wishes`` holds slot and pair of the complete entries that have seats, in
-    rank order.
+    ``wish_k`` is the pair in slot k, or NULL where the entry is incomplete or not in ``capacity``.
     """
-    students = distinct_students(applicants, ["score", "placement", *LIST_COLS])
-    listed = students.select("student_id", F.inline(F.filter(slot_entries(), is_complete)))
-    wishes = (listed.join(capacity, ["school_code", "program"]).groupBy("student_id")
-              .agg(F.array_sort(F.collect_list(F.struct("slot", "pair"))).alias("wishes")))
-    return (students.select("student_id", "score", "placement").join(wishes, "student_id", "left")
+    by = ["student_id", "score", "placement"]
+    listed = distinct_students(applicants, [*by, *LIST_COLS]).select(*by, F.inline(slot_entries()))
+    wish = F.when(is_complete({c: F.col(c) for c in ("school_code", "program")}), F.col("pair"))
+    return (listed.join(capacity.drop("seats"), ["school_code", "program"], "left").groupBy(*by)
+            .agg(*[F.max(F.when(F.col("slot") == k, wish)).alias(name) for k, name in enumerate(WISHES, 1)])
             .orderBy(F.col("score").desc_nulls_last(), "student_id")
             .withColumn("turn", F.monotonically_increasing_id()))
 
 
 def _request(limits: DataFrame) -> Column:
-    """The first wish whose program still takes this student's turn."""
+    """Slot and pair of the first wish whose program still takes this student's turn."""
     last = limits.select(F.transform(F.array_sort(F.collect_list(F.struct("pair", "last"))),
                                      lambda r: r["last"])).scalar()
-    wishes = [F.get("wishes", k) for k in range(N_SLOTS)]
-    return F.coalesce(*[F.when(F.col("turn") <= F.get(last, w["pair"]), w) for w in wishes])
+    return F.coalesce(*[F.when(F.col("turn") <= F.get(last, F.col(wish)),
+                               F.struct(F.lit(k).alias("slot"), F.col(wish).alias("pair")))
+                        for k, wish in enumerate(WISHES, 1)])
 
 
 def _new_limits(requests: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -79,18 +82,15 @@ def _new_limits(requests: DataFrame, capacity: DataFrame) -> DataFrame:
             .where(F.col("rank") == F.col("place")).select("pair", F.col("turn").alias("last")))
 
 
-def place_students(applicants: DataFrame, program_seats: DataFrame) -> DataFrame:
-    """One row per student: the placement on record beside the slot, school and program they get.
+def _placed(applicants: DataFrame, program_seats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Students by turn with the slot and pair they ``got``, and the capacity of the programs.
 
-    Students without a score are served last, equal scores by the smaller
-    ``student_id``. The last three columns are NULL for a student who gets
-    no seat. Only the limits of the programs, one number each, pass through
-    the driver between rounds.
+    Only the limits of the programs, one number each, pass through the driver between rounds.
     """
     spark = applicants.sparkSession
     capacity = write_table(program_capacity(program_seats), fresh_dir(spark, "program_capacity"))
     students = write_table(students_by_turn(applicants, capacity), fresh_dir(spark, "students_by_turn"))
-    last = {r["pair"]: 2 ** 63 - 1 for r in capacity.select("pair").collect()}
+    last = {r["pair"]: 2 ** 63 - 1 if r["seats"] > 0 else -1 for r in capacity.select("pair", "seats").collect()}
     while True:
         limits = spark.createDataFrame(list(last.items()), "pair int, last bigint")
         placed = students.withColumn("got", _request(limits))
@@ -98,8 +98,18 @@ def place_students(applicants: DataFrame, program_seats: DataFrame) -> DataFrame
         moved = {r["pair"]: r["last"] for r in _new_limits(requests, capacity).collect()}
         log.info("%d programs had more requests than seats", len(moved))
         if not moved:
-            break
+            return placed, capacity
         last |= moved
+
+
+def place_students(applicants: DataFrame, program_seats: DataFrame) -> DataFrame:
+    """One row per student: the placement on record beside the slot, school and program they get.
+
+    Students without a score are served last, equal scores by the smaller
+    ``student_id``. The last three columns are NULL for a student who gets
+    no seat.
+    """
+    placed, capacity = _placed(applicants, program_seats)
     return (placed.select("student_id", "score", "placement", F.col("got.slot").alias("new_slot"),
                           F.col("got.pair").alias("pair"))
             .join(capacity, "pair", "left")
@@ -118,26 +128,22 @@ def extra_seat_effects(applicants: DataFrame, program_seats: DataFrame) -> DataF
     counts the students along the chain; ``n_newly_placed`` is 1 if the last of
     them had no seat before.
     """
-    spark = applicants.sparkSession
-    placed = (place_students(applicants, program_seats)
-              .select("student_id", "new_slot", F.struct("school_code", "program").alias("left")))
-    turn = F.struct(F.col("score").isNull(), -F.col("score"), "student_id")
-    above = F.filter(slot_entries(), lambda e: is_complete(e) & (e["slot"] < F.coalesce("new_slot", F.lit(N_SLOTS + 1))))
-    first = (distinct_students(applicants, ["score", *LIST_COLS]).join(placed, "student_id")
-             .select(turn.alias("turn"), "left", F.inline(above))
-             .groupBy("school_code", "program").agg(F.min(F.struct("turn", "left")).alias("first")))
-    seats = (program_seats.where(F.col("seats").isNotNull()).groupBy("school_code", "program")
-             .agg(F.sum("seats").alias("seats")))
+    placed, capacity = _placed(applicants, program_seats)
+    got = F.coalesce("got.slot", F.lit(N_SLOTS + 1))
+    above = F.array_compact(F.array(*[F.when(got > k, F.col(wish)) for k, wish in enumerate(WISHES, 1)]))
+    first = (placed.select("turn", F.col("got.pair").alias("left"), F.explode(above).alias("pair"))
+             .groupBy("pair").agg(F.min(F.struct("turn", "left")).alias("first")))
     # One row per program offered. Later students come first, so the rest of each chain is known.
-    rows = (seats.join(first, ["school_code", "program"], "left")
-            .orderBy(F.col("first.turn").desc_nulls_first())
-            .select("school_code", "program", "seats", "first.left").collect())
-    moved: dict[tuple, tuple[int, int]] = {}
+    rows = (capacity.join(first, "pair", "left").orderBy(F.col("first.turn").desc_nulls_first())
+            .select("pair", "school_code", "program", "seats", "first").collect())
+    moved: dict[int, tuple[int, int]] = {}
     for r in rows:
-        rest = (0, 0)
-        if r["left"]:
-            rest = moved[tuple(r["left"])] if r["left"]["program"] is not None else (0, 1)
-        moved[r["school_code"], r["program"]] = (rest[0] + (r["left"] is not None), rest[1])
-    return spark.createDataFrame(
-        [(r["school_code"], r["program"], r["seats"], *moved[r["school_code"], r["program"]]) for r in rows],
+        if r["first"] is None:
+            moved[r["pair"]] = (0, 0)
+        else:
+            left = r["first"]["left"]
+            n_moved, n_new = (0, 1) if left is None else moved[left]
+            moved[r["pair"]] = (n_moved + 1, n_new)
+    return applicants.sparkSession.createDataFrame(
+        [(r["school_code"], r["program"], r["seats"], *moved[r["pair"]]) for r in rows],
         "school_code bigint, program string, seats bigint, n_moved bigint, n_newly_placed bigint")

@@ -4,7 +4,7 @@ import contextlib
 import io
 import random
 
-from choicelab.operators.placement import _new_limits, extra_seat_effects, place_students
+from choicelab.operators.placement import _new_limits, extra_seat_effects, place_students, students_by_turn
 from choicelab.sources.tables import APPLICANT_SCHEMA
 from tests.edge_tables import _student
 
@@ -87,3 +87,14 @@ def test_requests_stay_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan.getvalue()
+
+
+def test_students_are_brought_together_once(spark, scratch):
+    """Whole lists are sent about once, to drop copies; sorting by turn sends one number for each wish."""
+    spark.createDataFrame([], APPLICANT_SCHEMA).write.parquet(f"{scratch}/applicants")
+    spark.createDataFrame([(1, "Arts", 5, 0)], "school_code bigint, program string, seats bigint, pair int").write.parquet(
+        f"{scratch}/capacity")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        students_by_turn(spark.read.parquet(f"{scratch}/applicants"), spark.read.parquet(f"{scratch}/capacity")).explain()
+    assert plan.getvalue().count("Exchange hashpartitioning") == 1
+    assert plan.getvalue().count("Exchange rangepartitioning") == 1

@@ -115,8 +115,14 @@ def test_programs_that_can_reach_each_other_form_a_group():
     assert len(set(groups)) == 5
 
 
-def test_few_rounds_find_all_rings(spark, data_root, monkeypatch):
+def test_few_rounds_find_all_rings(spark, monkeypatch):
+    """Each program's students would like the next better one; one of them would also take the next worse one."""
+    programs = [(code, "Arts") for code in range(1, 13)]
+    lists = [programs[k - 1:k + 1] for k in range(1, 12) for _ in range(3 * (12 - k))]
+    lists += [[*programs[max(k - 1, 0):k], programs[k + 1], programs[k]] for k in range(11)]
+    students = [_student(i, 300, "North", len(wishes), *wishes) for i, wishes in enumerate(lists)]
     written = Counter()
     monkeypatch.setattr(swaps, "fresh_dir", lambda session, name, make=swaps.fresh_dir: written.update([name]) or make(session, name))
-    assert competition.seat_swap_rings(spark, f"{data_root}/sf0.01").where("ring IS NOT NULL").count() > 100
-    assert 1 <= written["seat_requests"] <= 6
+    table = spark.createDataFrame(students, APPLICANT_SCHEMA)
+    assert check_swaps(table.collect(), seat_swaps(table).collect())
+    assert 1 <= written["seat_requests"] <= 4
