@@ -1,8 +1,13 @@
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
 
+from choicelab.operators.choices import distinct_students, one_row_each, repeated_students
 from choicelab.plans import reports, study
+from choicelab.session import write_table
+from choicelab.sources.tables import APPLICANT_SCHEMA
 
 
 def test_study_resumes_after_a_stop(spark, data_root):
@@ -56,3 +61,17 @@ def test_changed_sources_are_computed_anew(spark, data_root, scratch):
         os.path.join(scratch, "districts.parquet"))
     study.run_study(spark, scratch, steps)
     assert len(calls) == 2
+
+
+def test_stored_students_are_not_brought_together_again(spark, scratch):
+    # Made-up students; the second stands on two rows.
+    rows = [(i, 300 + i, 17, 1, *[100 + i] * 6, *["Business"] * 6, "North", 1) for i in (1, 2, 2, 3)]
+    applicants = spark.createDataFrame(rows, APPLICANT_SCHEMA)
+    students = write_table(one_row_each(applicants, repeated_students(applicants)), f"{scratch}/students")
+    assert sorted(students.collect()) == sorted({*rows})
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        distinct_students(students, ["score"]).explain()
+    assert "Exchange" not in text.getvalue()
+    assert all("students" in needs or "estimation_sample" in needs or name in study.PREPARED or job in (
+        reports.canonical_school_rows, reports.directory_conflict_report) or needs == ["repeated_students"]
+        for name, job, *needs in study.STEPS)
