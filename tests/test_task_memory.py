@@ -50,3 +50,13 @@ def test_copies_are_looked_for_after_the_shuffle(spark, scratch, job):
                       spark.createDataFrame([], DISTRICTS))
     found = list(above_the_applicants(frame))
     assert found and not any("Aggregate" in step for steps in found for step in steps)
+
+
+@pytest.mark.parametrize("job", ["collapsed choices"])
+def test_copies_are_dropped_without_a_table_of_students(spark, scratch, job):
+    spark.createDataFrame([], APPLICANT_SCHEMA).write.parquet(f"{scratch}/applicants")
+    frame = JOBS[job](spark.read.parquet(f"{scratch}/applicants"), spark.createDataFrame([], DIRECTORY),
+                      spark.createDataFrame([], DISTRICTS))
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    assert "row_number" in text.getvalue() and "Aggregate(keys=[student_id" not in text.getvalue()
