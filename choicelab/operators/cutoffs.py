@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from choicelab.functions.columns import agg_mean, agg_min
-from choicelab.operators.choices import distinct_students, is_complete, placed_entry, slot_entries
+from choicelab.operators.choices import LIST_COLS, distinct_students, is_complete, placed_entry, slot_entries
 
 # Points on either side of a cutoff that count as near.
 WIDTH = 50
@@ -36,13 +36,13 @@ def placed_applications(applicants: DataFrame, levels: DataFrame) -> DataFrame:
     entry = placed_entry("complete")
     listed = F.array_distinct(F.transform(F.filter(slot_entries(), is_complete),
                                           lambda e: F.struct(e["school_code"].alias("school_code"), e["program"].alias("program"))))
-    # Placements are resolved on the wide row, before copies of a student are dropped.
+    # Placements are resolved on the wide row, before copies of a student are dropped. The list stays in its
+    # columns until then, as an array of it takes twice the memory.
     students = distinct_students(applicants.where(F.col("score").isNotNull() & F.col("placement").isNotNull()).select(
-        "student_id", "score", entry.alias("own"), listed.alias("listed"))).select(
-        "score", F.col("own.school_code").alias("own_school"), F.col("own.program").alias("own_program"), "listed")
+        "student_id", "score", entry["school_code"].alias("own_school"), entry["program"].alias("own_program"), *LIST_COLS))
     own = levels.where(F.col("quality").isNotNull()).select(
         F.col("school_code").alias("own_school"), F.col("program").alias("own_program"), "quality")
-    return (students.join(own, ["own_school", "own_program"]).select("score", "quality", F.inline("listed"))
+    return (students.join(own, ["own_school", "own_program"]).select("score", "quality", F.inline(listed))
             .groupBy(*PAIR, "score").agg(F.count(F.lit(1)).alias("n"), F.sum("quality").alias("total")))
 
 
