@@ -52,7 +52,7 @@ def test_copies_are_looked_for_after_the_shuffle(spark, scratch, job):
     assert found and not any("Aggregate" in step for steps in found for step in steps)
 
 
-@pytest.mark.parametrize("job", ["collapsed choices", "unknown codes", "distance by slot", "distances", "cutoff jump", "ranked choices"])
+@pytest.mark.parametrize("job", ["collapsed choices", "unknown codes", "distance by slot", "distances", "cutoff jump", "ranked choices", "outcomes"])
 def test_copies_are_dropped_without_a_table_of_students(spark, scratch, job):
     spark.createDataFrame([], APPLICANT_SCHEMA).write.parquet(f"{scratch}/applicants")
     frame = JOBS[job](spark.read.parquet(f"{scratch}/applicants"), spark.createDataFrame([], DIRECTORY),
